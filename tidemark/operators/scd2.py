@@ -58,34 +58,47 @@ def one_row_per_batch(rows: DataFrame, spec: Scd2Spec, batch: str = "batch_no",
     return first_per_key(rows, [*spec.keys, batch], [F.col(c).desc() for c in arrival])
 
 
-def scd2_history(rows: DataFrame, spec: Scd2Spec, batch: str = "batch_no",
-                 arrival: Sequence[str] = ("received_at",), null_safe: bool = True,
-                 extra: Sequence[str] = ()) -> DataFrame:
-    """Type-2 history of a backlog of batches.
+def classify_batches(rows: DataFrame, spec: Scd2Spec, batch: str = "batch_no",
+                     arrival: Sequence[str] = ("received_at",), null_safe: bool = True,
+                     extra: Sequence[str] = ()) -> DataFrame:
+    """Each key's row per batch with ``_status``: 'new', 'changed' or 'unchanged'.
 
     ``rows`` holds conformed batch rows: ``spec.columns`` plus ``batch`` and
-    the ``arrival`` ordering columns. Output: one row per version with
-    ``spec.stored`` columns, then ``_next_batch`` (batch of the key's next
-    version, NULL on the newest) and any ``extra`` columns of the opening row.
+    the ``arrival`` ordering columns. Per key and batch the last arrival is
+    used (a correction file beats the main file). A row is 'new' when the
+    key has no earlier version, 'changed' when a tracked column differs from
+    the key's newest version, else 'unchanged'.
 
     With ``null_safe`` (default) NULL equals NULL and a change to or from NULL
-    opens a version. Then "differs from the newest version" equals "differs
-    from the previous batch row", so the history is a ``lag`` over each key's
-    batches: one shuffle on the key, no fold. With ``null_safe=False`` (the
-    plain ``<>`` rule) equality is not transitive and the newest version must
-    be carried along; see :func:`_plain_fold`.
+    counts. Then "differs from the newest version" equals "differs from the
+    previous batch row", so the test is a ``lag`` over each key's batches:
+    one shuffle on the key, no fold. With ``null_safe=False`` (the plain
+    ``<>`` rule) equality is not transitive and the newest version must be
+    carried along; see :func:`_plain_fold`.
     """
     latest = one_row_per_batch(rows, spec, batch, arrival)
-    keep = [*spec.columns, batch, *extra]
-    latest = latest.select(*keep)
-    if null_safe:
-        w = Window.partitionBy(*spec.keys).orderBy(batch)
-        prev = {c: F.lag(c).over(w) for c in spec.tracked}
-        opens = F.lag(batch).over(w).isNull() | any_differs(
-            [(F.col(c), prev[c]) for c in spec.tracked], null_safe=True)
-        opened = latest.withColumn("_opens", opens).where("_opens").drop("_opens")
-    else:
-        opened = _plain_fold(latest, spec, batch)
+    latest = latest.select(*spec.columns, batch, *[c for c in extra if c not in spec.columns])
+    if not null_safe:
+        return _plain_fold(latest, spec, batch)
+    w = Window.partitionBy(*spec.keys).orderBy(batch)
+    first = F.lag(batch).over(w).isNull()
+    changed = any_differs([(F.col(c), F.lag(c).over(w)) for c in spec.tracked], null_safe=True)
+    return latest.withColumn(
+        "_status", F.when(first, "new").when(changed, "changed").otherwise("unchanged"))
+
+
+def scd2_history(rows: DataFrame, spec: Scd2Spec, batch: str = "batch_no",
+                 arrival: Sequence[str] = ("received_at",), null_safe: bool = True,
+                 extra: Sequence[str] = ()) -> DataFrame:
+    """Type-2 history of a backlog of batches, in one pass.
+
+    Output: one row per version with ``spec.stored`` columns, then
+    ``_next_batch`` (batch of the key's next version, NULL on the newest) and
+    any ``extra`` columns of the opening row. The flag is true exactly on
+    each key's newest version. See :func:`classify_batches` for the rule.
+    """
+    opened = (classify_batches(rows, spec, batch, arrival, null_safe, extra)
+              .where(F.col("_status") != "unchanged").drop("_status"))
     w2 = Window.partitionBy(*spec.keys).orderBy(batch)
     nxt = F.lead(batch).over(w2)
     return opened.select(
@@ -93,35 +106,38 @@ def scd2_history(rows: DataFrame, spec: Scd2Spec, batch: str = "batch_no",
         nxt.isNull().alias(spec.flag),
         F.col(batch).cast("int").alias(spec.batch_col),
         nxt.cast("int").alias("_next_batch"),
-        *extra,
+        *[c for c in extra if c not in spec.columns],
     )
 
 
 def _plain_fold(latest: DataFrame, spec: Scd2Spec, batch: str) -> DataFrame:
-    """Opened versions under the plain ``<>`` rule, by a per-key fold.
+    """Statuses under the plain ``<>`` rule, by a per-key fold.
 
     Each key's rows (one per batch, so at most as many as there are batches)
     are sorted by batch and folded with ``aggregate``, carrying the newest
-    version; a row opens a version when a tracked column is non-NULL on both
+    version; a row changes the key when a tracked column is non-NULL on both
     sides and differs. Runs JVM-side; no Python per row.
     """
     vals = [c for c in latest.columns if c not in spec.keys]
     order_first = [batch] + [c for c in vals if c != batch]
     elem = T.StructType([latest.schema[c] for c in order_first])
+    out_elem = T.StructType([T.StructField("x", elem), T.StructField("s", T.StringType())])
     grouped = latest.groupBy(*spec.keys).agg(
         F.array_sort(F.collect_list(F.struct(*order_first))).alias("_rows"))
 
     def step(acc: Column, x: Column) -> Column:
         v = acc["v"]
         change = any_differs([(x[c], v[c]) for c in spec.tracked], null_safe=False)
-        opens = v.isNull() | change
-        return F.when(opens, F.struct(x.alias("v"), F.concat(acc["out"], F.array(x)).alias("out"))
-                      ).otherwise(acc)
+        status = F.when(v.isNull(), "new").when(change, "changed").otherwise("unchanged")
+        entry = F.struct(x.alias("x"), status.alias("s"))
+        return F.struct(F.when(status == "unchanged", v).otherwise(x).alias("v"),
+                        F.concat(acc["out"], F.array(entry)).alias("out"))
 
     init = F.struct(F.lit(None).cast(elem).alias("v"),
-                    F.array().cast(T.ArrayType(elem)).alias("out"))
+                    F.array().cast(T.ArrayType(out_elem)).alias("out"))
     out = grouped.select(*spec.keys, F.explode(F.aggregate("_rows", init, step)["out"]).alias("_r"))
-    return out.select(*spec.keys, *[F.col("_r")[c].alias(c) for c in vals])
+    return out.select(*spec.keys, *[F.col("_r.x")[c].alias(c) for c in vals],
+                      F.col("_r.s").alias("_status"))
 
 
 @dataclass
