@@ -147,6 +147,12 @@ class Scd2Step:
     table: DataFrame
     changes: DataFrame
     statuses: DataFrame
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop intermediate results persisted for the step's writes."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def scd2_merge(target: DataFrame, batch_rows: DataFrame, spec: Scd2Spec, batch_no: int,
@@ -201,3 +207,58 @@ def scd2_merge(target: DataFrame, batch_rows: DataFrame, spec: Scd2Spec, batch_n
 
 def history_to_table(history: DataFrame, spec: Scd2Spec) -> DataFrame:
     return history.select(*spec.stored)
+
+
+def scd2_catch_up(target: DataFrame, rows: DataFrame, spec: Scd2Spec, batch: str = "batch_no",
+                  arrival: Sequence[str] = ("received_at",), null_safe: bool = True,
+                  persist: bool = False) -> Scd2Step:
+    """Apply several pending batches to a stored type-2 table in one pass.
+
+    The target's current rows seed each key's sequence, then the pending
+    batches follow in batch order and are classified exactly as one
+    ``scd2_merge`` per batch would (see :func:`classify_batches`). One
+    shuffle on the key handles any number of batches, instead of one join
+    and one rewrite per batch. All pending batch numbers must be newer than
+    every stored ``_batch``.
+
+    Returns the new table, the change rows of every applied batch (each at
+    its own ``_commit_version``) and each key's status per batch. With
+    ``persist`` the classified rows are kept for the several writes that
+    follow; call ``release()`` afterwards.
+    """
+    keys, flag, bc = list(spec.keys), spec.flag, spec.batch_col
+    nulls = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in arrival]
+    seeds = target.where(F.col(flag)).select(
+        *spec.columns, F.col(bc).cast(rows.schema[batch].dataType).alias(batch), *nulls,
+        F.lit(True).alias("_seed"))
+    pending = rows.select(*spec.columns, batch, *arrival, F.lit(False).alias("_seed"))
+    classified = classify_batches(seeds.unionByName(pending), spec, batch, arrival, null_safe,
+                                  extra=["_seed"])
+    cached = []
+    if persist:
+        classified = classified.persist()
+        cached.append(classified)
+    chain = classified.where(F.col("_seed") | (F.col("_status") != "unchanged"))
+    w = Window.partitionBy(*keys).orderBy(batch)
+    chain = chain.select(*spec.columns, F.col(batch).cast("int").alias(bc), "_seed",
+                         F.lead(batch).over(w).cast("int").alias("_next_batch"))
+    opened = chain.where(~F.col("_seed")).withColumn(flag, F.col("_next_batch").isNull())
+    closed_seeds = chain.where(F.col("_seed") & F.col("_next_batch").isNotNull())
+
+    closing = closed_seeds.select(*keys, bc, F.lit(True).alias("_closing"))
+    kept = (target.join(closing, [*keys, bc], "left")
+            .select(*spec.columns, (F.col(flag) & F.col("_closing").isNull()).alias(flag), bc))
+    table = kept.unionByName(opened.select(*spec.stored))
+
+    from tidemark.operators.history import scd2_change_feed
+    opened_changes = scd2_change_feed(opened, spec.stored, flag)
+    images = F.explode(F.array(
+        F.struct(F.lit(True).alias("f"), F.lit("update_preimage").alias("t")),
+        F.struct(F.lit(False).alias("f"), F.lit("update_postimage").alias("t"))))
+    seed_changes = (closed_seeds.select(*spec.columns, bc, "_next_batch", images.alias("_i"))
+                    .select(*spec.columns, F.col("_i.f").alias(flag), bc,
+                            F.col("_i.t").alias("_change_type"),
+                            F.col("_next_batch").cast("bigint").alias("_commit_version")))
+    changes = opened_changes.unionByName(seed_changes)
+    statuses = classified.where(~F.col("_seed")).select(*keys, batch, "_status")
+    return Scd2Step(table=table, changes=changes, statuses=statuses, cached=cached)

@@ -87,7 +87,7 @@ def conform(entity: str, raw: DataFrame) -> DataFrame:
         spec = SPECS[entity]
         cols = [loose_iso_date(F.col(c)).alias(c) if (entity, c) == ("customer", "dateofbirth")
                 else F.col(c) for c in spec.columns]
-    extra = [c for c in ("batch_no", "received_at", "file_name", "line_no") if c in raw.columns]
+    extra = [c for c in ("batch_no", "received_at", "line_no") if c in raw.columns]
     return raw.select(*cols, *extra)
 
 

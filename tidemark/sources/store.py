@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "version INT"
+LOG_SCHEMA = "version INT, snapshot BOOLEAN"
 
 
 def _norm(path: str) -> str:
@@ -41,35 +41,52 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
-        df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns)
 
 
 def append_versions(df: DataFrame, path: str, version_col: str = "_commit_version") -> None:
-    """Write ``df`` partitioned by ``version_col``, replacing only those partitions."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(version_col).parquet(path))
+    """Write ``df`` partitioned by ``version_col``, replacing only those partitions.
+
+    The rebalance hint lets adaptive execution group rows by version into
+    right-sized tasks (splitting a large version, merging small ones), so a
+    version is a few files instead of one per upstream task.
+    """
+    (df.hint("rebalance", version_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(version_col).parquet(path))
 
 
 class CommitLog:
-    """Which versions of a stored table are complete."""
+    """Which versions of a stored table are complete.
+
+    One Parquet file per commit, appended; a commit may cover several
+    versions (a catch-up of pending batches), of which ``snapshot`` marks
+    the one whose full state was written.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def versions(self) -> list[int]:
+    def _rows(self):
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
         except AnalysisException:
             return []
-        return sorted({r.version for r in rows})
+
+    def versions(self) -> list[int]:
+        return sorted({r.version for r in self._rows()})
+
+    def snapshots(self) -> list[int]:
+        return sorted({r.version for r in self._rows() if r.snapshot})
 
     def last(self) -> int:
         v = self.versions()
         return v[-1] if v else 0
 
-    def commit(self, version: int) -> None:
-        (self.spark.range(1).select(F.lit(version).cast("int").alias("version"))
+    def commit(self, versions, snapshot: int | None = None) -> None:
+        vs = [versions] if isinstance(versions, int) else list(versions)
+        rows = [(v, v == snapshot) for v in vs]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path))
 
 
@@ -97,11 +114,17 @@ class VersionedTable:
         return self.log.last()
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.last_version() if version is None else version
+        """The newest committed snapshot, or the one of ``version``.
+
+        A version applied inside a catch-up has change rows but no snapshot
+        of its own; read it from the change table with ``as_of_from_changes``.
+        """
+        snaps = self.log.snapshots()
+        v = (snaps[-1] if snaps else 0) if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
-        if v not in self.log.versions():
-            raise ValueError(f"version {v} of {self.root} is not committed")
+        if v not in snaps:
+            raise ValueError(f"version {v} of {self.root} has no committed snapshot")
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(v))
 
     def read_changes(self) -> DataFrame:
@@ -112,12 +135,57 @@ class VersionedTable:
             return None
         return ch.where(F.col("_commit_version").isin(committed))
 
-    def commit(self, version: int, table: DataFrame, changes: DataFrame | None = None) -> DataFrame:
-        """Write ``table`` as ``version`` (and its change rows), then record the commit."""
-        if version in self.log.versions():
-            raise ValueError(f"version {version} of {self.root} is already committed")
+    def commit(self, version: int, table: DataFrame, changes: DataFrame | None = None,
+               covers: list[int] | None = None) -> DataFrame:
+        """Write ``table`` as ``version`` (and its change rows), then record the commit.
+
+        ``covers`` lists every version the commit applies (default: just
+        ``version``); their change rows become readable together.
+        """
+        covers = sorted(set(covers or []) | {version})
+        done = set(self.log.versions())
+        if done & set(covers):
+            raise ValueError(f"versions {sorted(done & set(covers))} of {self.root} are already committed")
         stored = write_table(table.select(*self.schema.fieldNames()), self.snapshot_path(version))
         if changes is not None:
             append_versions(changes, self.changes_path)
-        self.log.commit(version)
+        self.log.commit(covers, snapshot=version)
         return stored
+
+
+class AppendOnlyTable:
+    """An insert-only table: one partition per committed version, never rewritten.
+
+    A version's rows are written to their own partition (dynamic overwrite,
+    so a retry replaces only that partition) and then logged; readers see
+    committed partitions only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema, part_col: str = "_batch"):
+        self.spark, self.root, self.schema, self.part_col = spark, root.rstrip("/"), schema, part_col
+        self.log = CommitLog(spark, f"{self.root}/_log")
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    def last_version(self) -> int:
+        return self.log.last()
+
+    def read(self) -> DataFrame:
+        committed = self.log.versions()
+        if not committed:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(self.data_path)
+        return df.where(F.col(self.part_col).isin(committed)).select(*self.schema.fieldNames())
+
+    def commit(self, versions, rows: DataFrame) -> None:
+        """Append ``rows`` (their partitions) and record ``versions`` as committed."""
+        vs = [versions] if isinstance(versions, int) else list(versions)
+        done = set(self.log.versions())
+        if done & set(vs):
+            raise ValueError(f"versions {sorted(done & set(vs))} of {self.root} are already committed")
+        (rows.select(*self.schema.fieldNames()).hint("rebalance", self.part_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.part_col).parquet(self.data_path))
+        self.log.commit(vs)
