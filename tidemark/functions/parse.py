@@ -15,10 +15,13 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Loose ISO date as loaders write birth dates: 4-digit year, 1-2 digit month/day.
 LOOSE_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-# One CSV field: a wholly double-quoted field (which may hold commas and
-# doubled quotes) when it ends at a comma or the end of the line, else the
-# text up to the next comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One CSV field after its separating comma: a wholly double-quoted field
+# (which may hold commas and doubled quotes) when it ends at a comma or the
+# end of the line, else the text up to the next comma. The line gets a
+# leading comma, so every match consumes at least its separator and an empty
+# field never yields a zero-length match (after which the scan would skip
+# the next comma).
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def strict_bigint(c: Column) -> Column:
@@ -49,7 +52,7 @@ def strip_one_cr(c: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Split a CSV line into raw fields (quotes still on quoted fields)."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote_field(f: Column) -> Column:
