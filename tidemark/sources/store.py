@@ -18,8 +18,11 @@ LOG_SCHEMA = "version INT, snapshot BOOLEAN"
 
 
 def _norm(path: str) -> str:
+    """A comparable form of a path: 'file:///a/b', 'file:/a/b' and '/a/b' agree."""
     p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    if p.startswith("file:"):
+        p = "/" + p[len("file:"):].lstrip("/")
+    return p
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
