@@ -83,16 +83,30 @@ def load_dimension(spark: SparkSession, root: str, entity: str, rows: DataFrame,
     spec = SPECS[entity]
     table = VersionedTable(spark, root, stored_schema(entity))
     rows = with_line_no(rows)
-    for chunk in _chunks(_batches(rows, table.last_version()), max_batches, per_commit):
-        batch_rows = rows.where(F.col("batch_no").isin(chunk))
+    if max_batches is None and per_commit is None:
+        chunks = [None]  # everything pending, in one pass; the batches come from the counts
+    else:
+        chunks = _chunks(_batches(rows, table.last_version()), max_batches, per_commit)
+    for chunk in chunks:
+        pending = F.col("batch_no") > table.last_version() if chunk is None else F.col("batch_no").isin(chunk)
+        batch_rows = rows.where(pending)
         step = scd2_catch_up(table.read(), batch_rows, spec, arrival=ARRIVAL, null_safe=null_safe,
                              persist=True)
-        append_versions(_metrics(step.statuses, batch_rows), f"{root}/_metrics")
-        table.commit(chunk[-1], step.table, step.changes, covers=chunk)
+        counts = _metrics(step.statuses, batch_rows).collect()  # one row per applied batch
+        if counts:
+            covered = sorted(r.batch_no for r in counts)
+            append_versions(spark.createDataFrame(counts, _metrics_schema()), f"{root}/_metrics")
+            table.commit(covered[-1], step.table, step.changes, covers=covered)
         step.release()
     return table
 
 
+def _metrics_schema() -> T.StructType:
+    return T.StructType.fromDDL(
+        "batch_no INT, rows_in BIGINT, keys_in BIGINT, new_keys BIGINT, changed_keys BIGINT, "
+        "unchanged_keys BIGINT, _commit_version BIGINT")
+
+
 def load_claims(spark: SparkSession, root: str, rows: DataFrame, max_batches: int | None = None,
                 per_commit: int | None = None) -> AppendOnlyTable:
     """Insert-only load: pending batches append the claims not stored yet.

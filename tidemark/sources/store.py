@@ -64,23 +64,28 @@ class CommitLog:
 
     One Parquet file per commit, appended; a commit may cover several
     versions (a catch-up of pending batches), of which ``snapshot`` marks
-    the one whose full state was written.
+    the one whose full state was written. The log is read once and then
+    kept current by this object's own commits (one writer per table).
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._known: list[tuple[int, bool]] | None = None
 
-    def _rows(self):
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
-        except AnalysisException:
-            return []
+    def _rows(self) -> list[tuple[int, bool]]:
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
+            except AnalysisException:
+                rows = []
+            self._known = [(r.version, bool(r.snapshot)) for r in rows]
+        return self._known
 
     def versions(self) -> list[int]:
-        return sorted({r.version for r in self._rows()})
+        return sorted({v for v, _ in self._rows()})
 
     def snapshots(self) -> list[int]:
-        return sorted({r.version for r in self._rows() if r.snapshot})
+        return sorted({v for v, snap in self._rows() if snap})
 
     def last(self) -> int:
         v = self.versions()
@@ -91,6 +96,7 @@ class CommitLog:
         rows = [(v, v == snapshot) for v in vs]
         (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path))
+        self._rows().extend(rows)
 
 
 class VersionedTable:
