@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.insurance import LAYERS_SQL, Layers
 from tidemark.session import new_run_dir
-from tidemark.sources.store import write_table
+from tidemark.sources.store import register_views, write_table
 
 
 class Run:
@@ -115,6 +115,32 @@ def gold_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.write("gold_claim", build_gold_claim(layers.silver("claim"), gp))
 
 
+# Gold built in SQL text over registered silver views; same result as the
+# DataFrame plan, for users who keep their gold logic in SQL.
+GOLD_CLAIM_VIEWS_SQL = """
+WITH gp AS (
+  SELECT p.policyid, p.coveragetype, p.premium, p.startdate, p.enddate, p.customerid,
+         c.firstname AS customerfirstname, c.lastname AS customerlastname,
+         c.dateofbirth AS customerdateofbirth, c.address AS customeraddress, c.city AS customercity,
+         c.region AS customerregion, c.lastupdated AS customerlastupdated, p.agentid,
+         a.firstname AS agentfirstname, a.lastname AS agentlastname, a.region AS agentregion,
+         a.phonenumber AS agentphonenumber, a.lastupdated AS agentlastupdated
+  FROM silver_policy p
+  JOIN silver_customer c ON p.customerid = c.customerid AND c.current
+  JOIN silver_agent a ON p.agentid = a.agentid AND a.current)
+SELECT c.claimid, c.claimamount, c.claimdate, gp.*
+FROM silver_claim c JOIN gp
+  ON c.policyid = gp.policyid AND gp.startdate <= c.claimdate AND c.claimdate <= gp.enddate
+"""
+
+
+def sql_over_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold claim table computed by SQL text over the silver layers registered as views."""
+    layers = Layers(spark, data_dir)
+    register_views({f"silver_{e}": layers.silver(e) for e in ("agent", "customer", "policy", "claim")})
+    return spark.sql(GOLD_CLAIM_VIEWS_SQL)
+
+
 BRONZE_AGENT_SQL = LAYERS_SQL + "SELECT * FROM bronze_agent"
 BRONZE_CUSTOMER_SQL = LAYERS_SQL + "SELECT * FROM bronze_customer"
 BRONZE_POLICY_SQL = LAYERS_SQL + "SELECT * FROM bronze_policy"
@@ -131,3 +157,4 @@ UNION ALL SELECT 'silver_claim', count(*), count(*) FROM silver_claim
 """
 GOLD_POLICY_SQL = LAYERS_SQL + "SELECT * FROM gold_policy"
 GOLD_CLAIM_SQL = LAYERS_SQL + "SELECT * FROM gold_claim"
+SQL_OVER_LAYERS_SQL = GOLD_CLAIM_SQL

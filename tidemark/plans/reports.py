@@ -658,3 +658,54 @@ SELECT nb.customerid,
          AS changed_columns
 FROM nb LEFT JOIN prior_cur o ON nb.customerid = o.customerid
 """
+
+
+# ---------------------------------------------------------------- further reports
+
+def agent_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current agent: live policies, written premium, and claims on those policies.
+
+    Like the customer portfolio, from the agent's side: policies are the latest
+    versions naming the agent, claims are stored claims on those policies
+    (pre-aggregated per policy, so a fleet desk with a large share of all
+    policies is summed map-side). Agents without policies have zeros.
+    """
+    layers = Layers(spark, data_dir)
+    agents = layers.bronze("agent").where("current").select("agentid", "region")
+    latest = layers.bronze("policy").where("latest").select("policyid", "agentid", "premium")
+    per_policy = _claims_per_policy(layers.bronze("claim"))
+    per_agent = (latest.join(per_policy, ["policyid"], "left")
+                 .groupBy("agentid")
+                 .agg(F.count(F.lit(1)).alias("policies"), F.sum("premium").alias("premium"),
+                      F.sum("_claims").alias("claims"), F.sum("_amount").alias("claimed")))
+    out = agents.join(per_agent, ["agentid"], "left")
+    return out.select("agentid", "region",
+                      F.coalesce("policies", F.lit(0)).cast("long").alias("policies"),
+                      F.coalesce("premium", F.lit(0.0)).alias("premium"),
+                      F.coalesce("claims", F.lit(0)).cast("long").alias("claims"),
+                      F.coalesce("claimed", F.lit(0.0)).alias("claimed"))
+
+
+AGENT_BOOK_SQL = LAYERS_SQL + """,
+lp AS (SELECT * FROM bronze_policy WHERE latest),
+pa AS (SELECT agentid, count(*) AS policies, sum(premium) AS premium FROM lp GROUP BY 1),
+ca AS (SELECT lp.agentid, count(*) AS claims, sum(c.claimamount) AS claimed
+       FROM bronze_claim c JOIN lp ON c.policyid = lp.policyid GROUP BY 1)
+SELECT a.agentid, a.region, coalesce(pa.policies, 0) AS policies, coalesce(pa.premium, 0.0) AS premium,
+       coalesce(ca.claims, 0) AS claims, coalesce(ca.claimed, 0.0) AS claimed
+FROM bronze_agent a LEFT JOIN pa ON a.agentid = pa.agentid LEFT JOIN ca ON a.agentid = ca.agentid
+WHERE a.current
+"""
+
+
+def claims_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored claims per first-arrival batch and reporting channel (NULL: channel not captured)."""
+    claims = Layers(spark, data_dir).bronze("claim")
+    return (claims.groupBy("_batch", "reported_via")
+            .agg(F.count(F.lit(1)).alias("claims"), F.sum("claimamount").alias("total_amount")))
+
+
+CLAIMS_BY_CHANNEL_SQL = LAYERS_SQL + """
+SELECT _batch, reported_via, count(*) AS claims, sum(claimamount) AS total_amount
+FROM bronze_claim GROUP BY 1, 2
+"""

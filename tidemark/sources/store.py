@@ -198,3 +198,20 @@ class AppendOnlyTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.part_col).parquet(self.data_path))
         self.log.commit(vs)
+
+
+def create_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Create an empty table with ``schema`` at ``path`` (refused when data exists there)."""
+    try:
+        existing = spark.read.parquet(path)
+        raise ValueError(f"{path} already holds a table with columns {existing.columns}")
+    except AnalysisException:
+        pass
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Name DataFrames so SQL text can query them (session-scoped temp views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
