@@ -117,3 +117,16 @@ def test_cdc_consumer_is_idempotent(spark, data_root, workdir):
     again = jobs.consume_changes(spark, feed, root, ["policyid", "_batch"], spec.stored, keep=F.col("latest"))
     want = Layers(spark, d).bronze("policy").where("latest")
     assert rows_of(done) == rows_of(again) == rows_of(want)
+
+
+def test_stored_as_of_inside_a_catch_up(spark, data_root, workdir):
+    d = f"{data_root}/sf0.001"
+    rows = jobs.with_line_no(Layers(spark, d).rows("policy"))
+    t = jobs.load_dimension(spark, f"{workdir}/p", "policy", rows, max_batches=4)
+    t = jobs.load_dimension(spark, f"{workdir}/p", "policy", rows)
+    assert t.log.snapshots() == [4, 11]
+    hist = Layers(spark, d).history("policy")
+    from tidemark.operators.history import scd2_as_of
+    for v in (2, 4, 7, 11):
+        want = scd2_as_of(hist, SPECS["policy"].stored, "latest", v)
+        assert rows_of(t.read_as_of(v, ["policyid", "_batch"])) == rows_of(want)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tidemark.plans import audit, pipeline, reports
+from tidemark.plans import audit, reports
 from tidemark.plans.insurance import Layers
 
 BAD = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]

@@ -5,7 +5,6 @@ import glob
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from tidemark.operators.facts import first_arrivals
 from tidemark.streaming.claims import ClaimIngest, DailyClaimCounts

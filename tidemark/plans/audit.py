@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import deduplicate
 from tidemark.operators.history import (
-    as_of_from_changes, changes_between as read_between, insert_feed, restore_changes, scd2_as_of,
+    changes_between as read_between, insert_feed, restore_changes, scd2_as_of,
     scd2_change_feed, scd2_every_version)
 from tidemark.plans.insurance import (
-    CLAIM_COLUMNS, LAYERS_SQL, SILVER_SUBSET, SPECS, Layers, gold_policy as build_gold_policy)
+    LAYERS_SQL, SILVER_SUBSET, SPECS, Layers, gold_policy as build_gold_policy)
+from tidemark.plans.jobs import consume_changes
 from tidemark.plans.pipeline import Run
 from tidemark.sources.store import write_table
 
@@ -122,7 +123,6 @@ def cdc_apply_current_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     See :func:`tidemark.plans.jobs.consume_changes` for the incremental
     consumer; here the whole stored feed is pending.
     """
-    from tidemark.plans.jobs import consume_changes
     feed = policy_change_feed(spark, data_dir)
     run = Run(spark, "cdc_apply_current_policies")
     spec = SPECS["policy"]

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.facts import first_arrivals, insert_new
-from tidemark.operators.history import insert_feed
 from tidemark.operators.latest import first_per_key
-from tidemark.operators.scd2 import scd2_catch_up, scd2_merge
+from tidemark.operators.scd2 import scd2_catch_up, scd2_history, scd2_merge
 from tidemark.plans.insurance import (
-    CLAIM_COLUMNS, CLAIM_KEY, LAYERS_SQL, SPECS, STORED_DDL, Layers, conform, gold_claim,
-    gold_policy, silver)
+    CLAIM_COLUMNS, CLAIM_KEY, LAYERS_SQL, SPECS, STORED_DDL, Layers, bronze_dimension, conform,
+    gold_claim, gold_policy, silver)
 from tidemark.plans.pipeline import Run
 from tidemark.sources.batches import read_raw
 from tidemark.sources.landing import parse_entity
@@ -196,7 +195,6 @@ def scd2_merge_step(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = rows.agg(F.max("batch_no")).first()[0]
     prior = with_line_no(rows.where(F.col("batch_no") < newest))
     # The prior state in one pass, stored as version newest-1; the step is a merge.
-    from tidemark.plans.insurance import bronze_dimension
     table = VersionedTable(spark, run.path("bronze_customer"), stored_schema("customer"))
     table.commit(newest - 1, bronze_dimension(prior, "customer"))
     step = scd2_merge(table.read(), rows.where(F.col("batch_no") == newest), SPECS["customer"], newest,
@@ -208,7 +206,6 @@ def replay_batch_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all policy batches, then apply the newest batch again as a retry would."""
     run = Run(spark, "replay_batch_idempotent")
     rows = with_line_no(Layers(spark, data_dir).rows("policy"))
-    from tidemark.plans.insurance import bronze_dimension
     newest = rows.agg(F.max("batch_no")).first()[0]
     first = write_table(bronze_dimension(rows, "policy"), run.path("bronze_policy_first"))
     again = scd2_merge(first, rows.where(F.col("batch_no") == newest), SPECS["policy"], newest,
@@ -225,14 +222,13 @@ def bronze_customer_with_landing(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def bronze_dimension_arrival(rows: DataFrame, entity: str) -> DataFrame:
-    from tidemark.operators.scd2 import scd2_history
+    """Type-2 history where arrival ties break on the landing line number."""
     spec = SPECS[entity]
     return scd2_history(rows, spec, arrival=ARRIVAL).select(*spec.stored)
 
 
 def bronze_customer_plain_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer history under the plain ``<>`` rule, where changes to or from NULL go unseen."""
-    from tidemark.plans.insurance import bronze_dimension
     rows = Layers(spark, data_dir).rows("customer")
     return bronze_dimension(rows, "customer", null_safe=False)
 

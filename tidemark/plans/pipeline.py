@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.insurance import LAYERS_SQL, Layers
+from tidemark.plans.insurance import LAYERS_SQL, Layers, silver
+from tidemark.plans.insurance import gold_claim as build_gold_claim
 from tidemark.session import new_run_dir
 from tidemark.sources.store import register_views, write_table
 
@@ -84,7 +85,6 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for entity in ("agent", "customer", "policy", "claim"):
         bronze = run.write(f"bronze_{entity}", layers.bronze(entity))
-        from tidemark.plans.insurance import silver
         stored = run.write(f"silver_{entity}", silver(entity, bronze))
         flag = {"agent": "current", "customer": "current", "policy": "latest"}.get(entity)
         cur = F.col(flag).cast("long") if flag else F.lit(1).cast("long")
@@ -108,7 +108,6 @@ def gold_claim(spark: SparkSession, data_dir: str) -> DataFrame:
 
     gold_policy is stored first and the claim join reads the stored table.
     """
-    from tidemark.plans.insurance import gold_claim as build_gold_claim
     run = Run(spark, "gold_claim")
     layers = Layers(spark, data_dir)
     gp = run.write("gold_policy", layers.gold_policy())

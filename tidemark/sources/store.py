@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = "version INT, snapshot BOOLEAN"
@@ -136,12 +137,28 @@ class VersionedTable:
             raise ValueError(f"version {v} of {self.root} has no committed snapshot")
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(v))
 
+    def read_as_of(self, version: int, row_key: list[str]) -> DataFrame:
+        """The table as of any committed ``version``.
+
+        From its snapshot when it has one; otherwise replayed from the
+        change table (every version's change rows are stored, snapshots
+        only at the end of each commit).
+        """
+        if version in self.log.snapshots() or version == 0:
+            return self.read(version)
+        if version not in self.log.versions():
+            raise ValueError(f"version {version} of {self.root} is not committed")
+        from tidemark.operators.history import as_of_from_changes
+        return as_of_from_changes(self.read_changes(), row_key, self.schema.fieldNames(), version)
+
     def read_changes(self) -> DataFrame:
         committed = self.log.versions()
+        schema = T.StructType(list(self.schema.fields) + [
+            T.StructField("_change_type", T.StringType()), T.StructField("_commit_version", T.LongType())])
         try:
-            ch = self.spark.read.parquet(self.changes_path)
+            ch = self.spark.read.schema(schema).parquet(self.changes_path)
         except AnalysisException:
-            return None
+            return self.spark.createDataFrame([], schema)
         return ch.where(F.col("_commit_version").isin(committed))
 
     def commit(self, version: int, table: DataFrame, changes: DataFrame | None = None,
