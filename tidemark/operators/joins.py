@@ -33,20 +33,33 @@ def join_current(facts: DataFrame, dim: DataFrame, keys: Sequence[str], columns:
 
 
 def interval_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str,
-                  start: str, end: str, how: str = "inner") -> DataFrame:
+                  start: str, end: str, how: str = "inner", hot_share: float | None = None,
+                  salts: int = 32) -> DataFrame:
     """Pair each fact with every version of its key whose closed range covers ``at``.
 
     An equi-join on ``keys`` with a residual ``start <= at <= end`` test (both
     ends included); a NULL date or bound covers nothing. Keeping the equi-key
     lets Spark hash-partition both sides on it instead of a nested loop.
     ``versions`` must not reuse the fact's column names other than ``keys``.
+
+    With ``hot_share``, keys holding at least that share of the facts are
+    salted: their facts spread over ``salts`` partitions and their versions
+    are copied to each (see ``tidemark.operators.skew``).
     """
+    if hot_share:
+        from tidemark.operators.skew import hot_keys, salt_dimension, salt_facts
+        hot = hot_keys(facts.select(*keys), keys, hot_share)
+        facts = salt_facts(facts, hot, keys, salts)
+        versions = salt_dimension(versions, hot, keys, salts)
+        keys = [*keys, "_salt"]
     f, v = facts.alias("_f"), versions.alias("_v")
     cond: Column = F.lit(True)
     for k in keys:
         cond = cond & (F.col(f"_f.{k}") == F.col(f"_v.{k}"))
     cond = cond & (F.col(f"_v.{start}") <= F.col(f"_f.{at}")) & (F.col(f"_f.{at}") <= F.col(f"_v.{end}"))
     out = f.join(v, cond, how)
-    fact_cols = [F.col(f"_f.{c}") for c in facts.columns]
+    fact_cols = [F.col(f"_f.{c}") for c in facts.columns if c != "_salt"]
+    if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
+        return out.select(*fact_cols)
     ver_cols = [F.col(f"_v.{c}") for c in versions.columns if c not in keys]
     return out.select(*fact_cols, *ver_cols)

@@ -145,10 +145,19 @@ def gold_policy(policies: DataFrame, customers: DataFrame, agents: DataFrame) ->
     return with_a.select(*GOLD_POLICY_COLUMNS)
 
 
+# Policies holding at least this share of all claims are salted in claim joins.
+HOT_POLICY_SHARE = 0.001
+
+
 def gold_claim(claims: DataFrame, gold_policies: DataFrame) -> DataFrame:
-    """Each claim with every gold policy row whose term covers its claim date."""
+    """Each claim with every gold policy row whose term covers its claim date.
+
+    Policies with a large share of the claims (fleet policies) are salted so
+    their claims spread over many tasks; see ``interval_join``.
+    """
     c = claims.select("claimid", "claimamount", "claimdate", "policyid")
-    j = interval_join(c, gold_policies, ["policyid"], "claimdate", "startdate", "enddate")
+    j = interval_join(c, gold_policies, ["policyid"], "claimdate", "startdate", "enddate",
+                      hot_share=HOT_POLICY_SHARE)
     return j.select(*GOLD_CLAIM_COLUMNS)
 
 

@@ -19,7 +19,8 @@ from tidemark.operators.joins import interval_join
 from tidemark.operators.latest import first_per_key
 from tidemark.operators.scd2 import classify_batches
 from tidemark.plans.insurance import (
-    CLAIM_KEY, CUSTOMER, LAYERS_SQL, RAW_TABLE, SPECS, Layers, bronze_dimension, claim_arrivals)
+    CLAIM_KEY, CUSTOMER, HOT_POLICY_SHARE, LAYERS_SQL, RAW_TABLE, SPECS, Layers, bronze_dimension,
+    claim_arrivals)
 from tidemark.sources.batches import read_raw
 
 PRIMARY_SQL = LAYERS_SQL + """,
@@ -63,7 +64,8 @@ def primary_versions(claims: DataFrame, policies: DataFrame) -> DataFrame:
     c = claims.select("claimid", "policyid", "claimdate", "claimamount")
     v = policies.select("policyid", "startdate", "enddate", F.col("_batch").alias("policy_batch"),
                         "customerid", "agentid", "coveragetype", "premium")
-    j = interval_join(c, v, ["policyid"], "claimdate", "startdate", "enddate")
+    j = interval_join(c, v, ["policyid"], "claimdate", "startdate", "enddate",
+                      hot_share=HOT_POLICY_SHARE)
     best = first_per_key(j, ["claimid"], [F.col("policy_batch").desc()])
     return best.select("claimid", "policyid", "claimdate", "claimamount", "policy_batch",
                        "customerid", "agentid", "coveragetype", "premium")
@@ -478,10 +480,8 @@ def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     claims = layers.bronze("claim").select("claimid", "policyid", "claimdate")
     counts = policies.groupBy("policyid").agg(F.count(F.lit(1)).alias("versions"))
     terms = policies.select("policyid", "startdate", "enddate")
-    c, t = claims.alias("c"), terms.alias("t")
-    cover = ((F.col("c.policyid") == F.col("t.policyid")) &
-             (F.col("t.startdate") <= F.col("c.claimdate")) & (F.col("c.claimdate") <= F.col("t.enddate")))
-    uncovered = c.join(t, cover, "left_anti")
+    uncovered = interval_join(claims, terms, ["policyid"], "claimdate", "startdate", "enddate",
+                              how="left_anti", hot_share=HOT_POLICY_SHARE)
     return uncovered.join(counts, ["policyid"]).select("claimid", "policyid", "claimdate", "versions")
 
 
