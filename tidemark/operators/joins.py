@@ -34,7 +34,7 @@ def join_current(facts: DataFrame, dim: DataFrame, keys: Sequence[str], columns:
 
 def interval_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str,
                   start: str, end: str, how: str = "inner", hot_share: float | None = None,
-                  salts: int = 32) -> DataFrame:
+                  salts: int = 32, hot: DataFrame | None = None) -> DataFrame:
     """Pair each fact with every version of its key whose closed range covers ``at``.
 
     An equi-join on ``keys`` with a residual ``start <= at <= end`` test (both
@@ -42,13 +42,14 @@ def interval_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], at
     lets Spark hash-partition both sides on it instead of a nested loop.
     ``versions`` must not reuse the fact's column names other than ``keys``.
 
-    With ``hot_share``, keys holding at least that share of the facts are
-    salted: their facts spread over ``salts`` partitions and their versions
-    are copied to each (see ``tidemark.operators.skew``).
+    Hot keys (``hot``, or those holding at least ``hot_share`` of the facts)
+    are salted: their facts spread over ``salts`` partitions and their
+    versions are copied to each (see ``tidemark.operators.skew``).
     """
-    if hot_share:
+    if hot is not None or hot_share:
         from tidemark.operators.skew import hot_keys, salt_dimension, salt_facts
-        hot = hot_keys(facts.select(*keys), keys, hot_share)
+        if hot is None:
+            hot = hot_keys(facts, keys, hot_share)
         facts = salt_facts(facts, hot, keys, salts)
         versions = salt_dimension(versions, hot, keys, salts)
         keys = [*keys, "_salt"]

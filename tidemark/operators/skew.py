@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """Keys holding at least ``share`` of ``df``'s rows (NULL keys ignored).
 
-    Counts are combined map-side before the shuffle; the result has at most
-    ``1 / share`` rows, which bounds its size for a broadcast.
+    Counts are combined map-side before the shuffle. At most ``1 / share``
+    keys can qualify, so the list is collected (a bounded size) and returned
+    as a small DataFrame that is safe to broadcast, and the aggregation does
+    not run again when the result is used.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
     total = counts.agg(F.sum("_n")).first()[0] or 0
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    return counts.where(present & (F.col("_n") >= F.lit(share * total))).select(*keys)
+    rows = counts.where(present & (F.col("_n") >= F.lit(share * total))).select(*keys).collect()
+    schema = counts.select(*keys).schema
+    counts.unpersist()
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def salt_facts(facts: DataFrame, hot: DataFrame, keys: Sequence[str], salts: int,

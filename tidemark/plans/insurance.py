@@ -149,15 +149,16 @@ def gold_policy(policies: DataFrame, customers: DataFrame, agents: DataFrame) ->
 HOT_POLICY_SHARE = 0.001
 
 
-def gold_claim(claims: DataFrame, gold_policies: DataFrame) -> DataFrame:
+def gold_claim(claims: DataFrame, gold_policies: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Each claim with every gold policy row whose term covers its claim date.
 
-    Policies with a large share of the claims (fleet policies) are salted so
-    their claims spread over many tasks; see ``interval_join``.
+    Policies with a large share of the claims (fleet policies; ``hot``, else
+    found from ``claims``) are salted so their claims spread over many
+    tasks; see ``interval_join``.
     """
     c = claims.select("claimid", "claimamount", "claimdate", "policyid")
     j = interval_join(c, gold_policies, ["policyid"], "claimdate", "startdate", "enddate",
-                      hot_share=HOT_POLICY_SHARE)
+                      hot_share=HOT_POLICY_SHARE, hot=hot)
     return j.select(*GOLD_CLAIM_COLUMNS)
 
 
@@ -172,6 +173,13 @@ class Layers:
     def rows(self, entity: str) -> DataFrame:
         return raw_rows(self.spark, self.data_dir, entity)
 
+    def hot_policies(self) -> DataFrame:
+        """Policies holding a large share of the delivered claim rows (found once)."""
+        if not hasattr(self, "_hot"):
+            from tidemark.operators.skew import hot_keys
+            self._hot = hot_keys(self.rows("claim").select("policyid"), ["policyid"], HOT_POLICY_SHARE)
+        return self._hot
+
     def history(self, entity: str) -> DataFrame:
         return dimension_history(self.rows(entity), entity)
 
@@ -187,7 +195,7 @@ class Layers:
         return gold_policy(self.silver("policy"), self.silver("customer"), self.silver("agent"))
 
     def gold_claim(self) -> DataFrame:
-        return gold_claim(self.silver("claim"), self.gold_policy())
+        return gold_claim(self.silver("claim"), self.gold_policy(), self.hot_policies())
 
 
 # ---------------------------------------------------------------- reference SQL

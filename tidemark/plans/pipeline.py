@@ -111,7 +111,7 @@ def gold_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "gold_claim")
     layers = Layers(spark, data_dir)
     gp = run.write("gold_policy", layers.gold_policy())
-    return run.write("gold_claim", build_gold_claim(layers.silver("claim"), gp))
+    return run.write("gold_claim", build_gold_claim(layers.silver("claim"), gp, layers.hot_policies()))
 
 
 # Gold built in SQL text over registered silver views; same result as the

@@ -59,13 +59,13 @@ UNION ALL SELECT 'policy', versions, count(*) FROM (SELECT policyid, count(*) AS
 
 # ---------------------------------------------------------------- claims and policy versions
 
-def primary_versions(claims: DataFrame, policies: DataFrame) -> DataFrame:
+def primary_versions(claims: DataFrame, policies: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Per claim the covering policy version with the highest ``_batch``."""
     c = claims.select("claimid", "policyid", "claimdate", "claimamount")
     v = policies.select("policyid", "startdate", "enddate", F.col("_batch").alias("policy_batch"),
                         "customerid", "agentid", "coveragetype", "premium")
     j = interval_join(c, v, ["policyid"], "claimdate", "startdate", "enddate",
-                      hot_share=HOT_POLICY_SHARE)
+                      hot_share=HOT_POLICY_SHARE, hot=hot)
     best = first_per_key(j, ["claimid"], [F.col("policy_batch").desc()])
     return best.select("claimid", "policyid", "claimdate", "claimamount", "policy_batch",
                        "customerid", "agentid", "coveragetype", "premium")
@@ -74,7 +74,7 @@ def primary_versions(claims: DataFrame, policies: DataFrame) -> DataFrame:
 def claim_primary_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """One covering policy version per claim (the newest), so amounts sum without double counting."""
     layers = Layers(spark, data_dir)
-    return primary_versions(layers.bronze("claim"), layers.bronze("policy"))
+    return primary_versions(layers.bronze("claim"), layers.bronze("policy"), layers.hot_policies())
 
 
 CLAIM_PRIMARY_VERSION_SQL = PRIMARY_SQL + """
@@ -87,7 +87,7 @@ def claim_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with its holder's details as known when the claim arrived, beside today's."""
     layers = Layers(spark, data_dir)
     claims = claim_arrivals(layers.rows("claim"))
-    primary = primary_versions(claims, layers.bronze("policy"))
+    primary = primary_versions(claims, layers.bronze("policy"), layers.hot_policies())
     arrived = primary.join(claims.select("claimid", "_received_at"), ["claimid"])
     hist = layers.history("customer")
     intervals = (validity_intervals(hist, ["customerid"])
@@ -292,7 +292,7 @@ def approx_claimants_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     count is exact and costs one shuffle of distinct ids.
     """
     layers = Layers(spark, data_dir)
-    primary = primary_versions(layers.bronze("claim"), layers.bronze("policy"))
+    primary = primary_versions(layers.bronze("claim"), layers.bronze("policy"), layers.hot_policies())
     claimants = primary.where(F.col("customerid").isNotNull()).select("customerid").distinct()
     cust = layers.bronze("customer").where("current").select("customerid", "region")
     return (claimants.join(cust, ["customerid"])
@@ -481,7 +481,7 @@ def uncovered_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = policies.groupBy("policyid").agg(F.count(F.lit(1)).alias("versions"))
     terms = policies.select("policyid", "startdate", "enddate")
     uncovered = interval_join(claims, terms, ["policyid"], "claimdate", "startdate", "enddate",
-                              how="left_anti", hot_share=HOT_POLICY_SHARE)
+                              how="left_anti", hot=layers.hot_policies())
     return uncovered.join(counts, ["policyid"]).select("claimid", "policyid", "claimdate", "versions")
 
 
