@@ -130,3 +130,17 @@ def test_stored_as_of_inside_a_catch_up(spark, data_root, workdir):
     for v in (2, 4, 7, 11):
         want = scd2_as_of(hist, SPECS["policy"].stored, "latest", v)
         assert rows_of(t.read_as_of(v, ["policyid", "_batch"])) == rows_of(want)
+
+
+def test_stored_merge_counts_equal_the_report(spark, data_root, workdir):
+    from tidemark.plans.reports import merge_metrics
+    d = f"{data_root}/odd"
+    run = jobs.Run(spark, "metrics")
+    jobs.load_bronze(spark, d, run, include_landing=False)
+    stored = None
+    for e in ("agent", "customer", "policy", "claim"):
+        m = spark.read.parquet(run.path(f"bronze_{e}/_metrics")).select(
+            F.lit(e).alias("entity"), "batch_no", "rows_in", "keys_in", "new_keys", "changed_keys",
+            "unchanged_keys")
+        stored = m if stored is None else stored.unionByName(m)
+    assert rows_of(stored) == rows_of(merge_metrics(spark, d))

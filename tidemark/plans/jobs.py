@@ -118,9 +118,19 @@ def load_claims(spark: SparkSession, root: str, rows: DataFrame, max_batches: in
     table = AppendOnlyTable(spark, root, stored_schema("claim"))
     rows = with_line_no(rows)
     for chunk in _chunks(_batches(rows, table.last_version()), max_batches, per_commit):
-        first = first_arrivals(rows.where(F.col("batch_no").isin(chunk)), CLAIM_KEY, arrival=ARRIVAL)
+        batch_rows = rows.where(F.col("batch_no").isin(chunk))
+        first = first_arrivals(batch_rows, CLAIM_KEY, arrival=ARRIVAL)
         incoming = first.select(*CLAIM_COLUMNS, F.col("batch_no").cast("int").alias("_batch"))
-        table.commit(chunk, insert_new(table.read(), incoming, CLAIM_KEY))
+        new = insert_new(table.read(), incoming, CLAIM_KEY).persist()
+        # Per batch: keys delivered, and keys stored for the first time (the rest are resends).
+        keys = batch_rows.select("claimid", "batch_no").distinct()
+        firsts = new.select("claimid", F.col("_batch").alias("batch_no"), F.lit("new").alias("_status"))
+        statuses = keys.join(firsts, ["claimid", "batch_no"], "left") \
+            .withColumn("_status", F.coalesce("_status", F.lit("unchanged")))
+        counts = _metrics(statuses, batch_rows).collect()
+        append_versions(spark.createDataFrame(counts, _metrics_schema()), f"{root}/_metrics")
+        table.commit(chunk, new)
+        new.unpersist()
     return table
 
 

@@ -108,7 +108,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A batch carries an optional column when any of its rows has a value for
     it. Batches with the same columns are appended in one write, each to its
-    own partition; the table is read back with Parquet schema merging, so
+    own partition (replaced as a unit if the write is retried); the table is read back with Parquet schema merging, so
     rows written before a column existed read it as NULL. A column whose type
     conflicts with the table's is refused.
     """
@@ -128,7 +128,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     for cols, batches in groups:
         part = raw.where(F.col("batch_no").isin(batches)).select(*CLAIM_BASE_COLUMNS, *cols)
         schema = evolve(schema, part.schema)
-        (part.write.mode("append").option("partitionOverwriteMode", "dynamic")
+        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_no").parquet(path))
     stored = spark.read.option("mergeSchema", True).parquet(path)
     return align(stored, schema)

@@ -586,7 +586,11 @@ def batch_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per entity and batch: rows read, keys, and how many keys were new, changed or unchanged."""
+    """Per entity and batch: rows read, keys, and how many keys were new, changed or unchanged.
+
+    The stored loads keep the same counts with each commit (``_metrics`` next
+    to each table); this report derives them for every batch in one pass.
+    """
     layers = Layers(spark, data_dir)
     out = None
     for entity in ("agent", "customer", "policy", "claim"):
