@@ -144,3 +144,13 @@ def test_stored_merge_counts_equal_the_report(spark, data_root, workdir):
             "unchanged_keys")
         stored = m if stored is None else stored.unionByName(m)
     assert rows_of(stored) == rows_of(merge_metrics(spark, d))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_customer_history_with_landing_equals_stored_load(spark, data_root, workdir, dataset):
+    d = f"{data_root}/{dataset}"
+    merged = jobs.bronze_customer_with_landing(spark, d)
+    stored = jobs.load_dimension(spark, f"{workdir}/cust_{dataset}", "customer",
+                                 jobs.all_rows(spark, d, "customer"), per_commit=None)
+    assert rows_of(merged) == rows_of(stored.read())
+    assert merged.agg(F.max("_batch")).first()[0] == 12

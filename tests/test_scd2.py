@@ -153,3 +153,48 @@ def test_property_one_current_row_and_fold_equals_history(spark, generated):
     cur = [r.k for r in h.where("current").collect()]
     assert sorted(cur) == sorted({r[0] for r in data})
     assert table(h) == table(fold_merges(spark, data))
+
+
+def test_plain_rule_on_delivered_customers_matches_python_fold(spark, data_root):
+    import re
+
+    import duckdb
+
+    from tidemark.plans.jobs import bronze_customer_plain_compare
+    d = f"{data_root}/odd"
+    raw = duckdb.connect().execute(
+        f"SELECT customerid, firstname, lastname, dateofbirth, address, city, region, lastupdated, "
+        f"batch_no, received_at FROM '{d}/customer_batch.parquet'").fetchall()
+
+    def dob(text):
+        if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+            return None
+        y, m, day = (int(x) for x in text.split("-"))
+        try:
+            return dt.date(y, m, day)
+        except ValueError:
+            return None
+
+    latest = {}
+    for r in raw:
+        k = (r[0], r[8])
+        if k not in latest or r[9] > latest[k][9]:
+            latest[k] = r
+    by_key = {}
+    for (cid, batch), r in latest.items():
+        by_key.setdefault(cid, []).append((batch, r))
+    want = []
+    for cid, items in by_key.items():
+        newest = None
+        opened = []
+        for batch, r in sorted(items, key=lambda x: x[0]):
+            vals = (r[0], r[1], r[2], dob(r[3]), r[4], r[5], r[6], r[7])
+            tracked = (vals[3], vals[4], vals[5], vals[6])
+            if newest is None or any(a is not None and b is not None and a != b
+                                     for a, b in zip(tracked, newest)):
+                opened.append((*vals, batch))
+                newest = tracked
+        for i, row in enumerate(opened):
+            want.append((*row[:8], i == len(opened) - 1, row[8]))
+    got = [tuple(r) for r in bronze_customer_plain_compare(spark, d).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
