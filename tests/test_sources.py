@@ -39,3 +39,11 @@ def test_create_table_is_typed_and_refuses_existing(spark, workdir):
 def test_sql_over_registered_views(spark):
     register_views({"a_view": spark.range(3)})
     assert spark.sql("SELECT sum(id) AS s FROM a_view").first().s == 3
+
+
+def test_command_line_runs_a_job(spark, data_root, workdir):
+    from tidemark.__main__ import available, main
+    assert {"gold_claim", "bronze_load", "loss_ratio_by_coverage"} <= set(available())
+    out = f"{workdir}/cli_out"
+    main(["loss_ratio_by_coverage", f"{data_root}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).count() > 0
