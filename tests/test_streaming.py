@@ -95,3 +95,35 @@ def test_scd2_stream_corrections_across_micro_batches(spark, workdir):
     got = sorted((tuple(r) for r in job.table.read().collect()), key=repr)
     assert got == sorted((tuple(r) for r in want.select(*CUSTOMER.stored).collect()), key=repr)
     assert job.table.read().where("customerid = 1").count() == 1
+
+
+def test_gold_stream_corrects_rows_when_a_holder_changes(spark, workdir):
+    from tidemark.streaming.gold import GoldClaimStream
+    schemas = {e: RAW_SCHEMAS[f"{e}_batch"] for e in ("agent", "customer", "policy", "claim")}
+    landings = {e: f"{workdir}/landing_{e}" for e in schemas}
+    # Invented entities: one agent, two customers, two policies, three claims.
+    first = {
+        "agent": [(7, "Ada", "Ray", "North", "555-1", dt.date(2023, 1, 1), "Yes", 1, at(1))],
+        "customer": [(1, "Ann", "Lee", "1980-01-02", "1 Main St", "Town", "North", dt.date(2023, 1, 1), True, 1, at(1)),
+                     (2, "Bo", "Kim", "1990-05-06", "2 Side St", "City", "South", dt.date(2023, 1, 1), True, 1, at(1))],
+        "policy": [(100, 1, 7, "Home", 500.0, dt.date(2023, 1, 1), dt.date(2023, 12, 31), "Yes", 1, at(1)),
+                   (200, 2, 7, "Auto", 300.0, dt.date(2023, 1, 1), dt.date(2023, 12, 31), "Yes", 1, at(1))],
+        "claim": [(1000, 100, 50.0, dt.date(2023, 3, 1), "hail", None, 1, at(2)),
+                  (2000, 200, 80.0, dt.date(2023, 4, 1), "dent", None, 1, at(2))],
+    }
+    later = {
+        "customer": [(1, "Ann", "Lee", "1980-01-02", "9 New Rd", "Town", "North", dt.date(2023, 6, 1), None, 2, at(9))],
+        "policy": [(200, 2, 7, "Auto", 300.0, dt.date(2023, 1, 1), dt.date(2023, 12, 31), None, 2, at(9))],
+        "claim": [(3000, 100, 20.0, dt.date(2023, 12, 31), "late", "app", 2, at(9))],
+    }
+    job = GoldClaimStream(spark, f"{workdir}/job")
+    for i, (e, rows) in enumerate(first.items()):
+        deliver(spark, rows, schemas[e], landings[e], f"{workdir}/s1_{e}", i)
+    gold = {r.claimid: r.customeraddress for r in job.run(landings).collect()}
+    assert gold == {1000: "1 Main St", 2000: "2 Side St"}
+    for i, (e, rows) in enumerate(later.items()):
+        deliver(spark, rows, schemas[e], landings[e], f"{workdir}/s2_{e}", 10 + i)
+    job = GoldClaimStream(spark, f"{workdir}/job")  # a restarted process
+    gold = {r.claimid: r.customeraddress for r in job.run(landings).collect()}
+    assert gold == {1000: "9 New Rd", 2000: "2 Side St", 3000: "9 New Rd"}
+    assert job.gold.last_version() == 2
