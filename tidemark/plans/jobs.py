@@ -25,7 +25,7 @@ from tidemark.plans.insurance import (
 from tidemark.plans.pipeline import Run
 from tidemark.sources.batches import read_raw
 from tidemark.sources.landing import parse_entity
-from tidemark.sources.store import AppendOnlyTable, VersionedTable, append_versions, write_table
+from tidemark.sources.store import AppendOnlyTable, VersionedTable, write_table
 
 ARRIVAL = ("received_at", "line_no")
 LANDING_BATCH = 12
@@ -94,12 +94,22 @@ def load_dimension(spark: SparkSession, root: str, entity: str, rows: DataFrame,
         counts = _metrics(step.statuses, batch_rows).collect()  # one row per applied batch
         if counts:
             covered = sorted(r.batch_no for r in counts)
-            append_versions(spark.createDataFrame(counts, _metrics_schema()), f"{root}/_metrics")
+            _store_metrics(spark, counts, root)
             table.commit(covered[-1], step.table, step.changes, covers=covered)
         step.release()
     return table
 
 
+def _store_metrics(spark: SparkSession, counts: list, root: str) -> None:
+    """Write the merge counts of the batches of one commit (a few rows) next to the table.
+
+    One file per commit, one partition per batch, replaced as a unit on retry.
+    """
+    (spark.createDataFrame(counts, _metrics_schema()).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_commit_version")
+     .parquet(f"{root}/_metrics"))
+
+
 def _metrics_schema() -> T.StructType:
     return T.StructType.fromDDL(
         "batch_no INT, rows_in BIGINT, keys_in BIGINT, new_keys BIGINT, changed_keys BIGINT, "
@@ -128,7 +138,7 @@ def load_claims(spark: SparkSession, root: str, rows: DataFrame, max_batches: in
         statuses = keys.join(firsts, ["claimid", "batch_no"], "left") \
             .withColumn("_status", F.coalesce("_status", F.lit("unchanged")))
         counts = _metrics(statuses, batch_rows).collect()
-        append_versions(spark.createDataFrame(counts, _metrics_schema()), f"{root}/_metrics")
+        _store_metrics(spark, counts, root)
         table.commit(chunk, new)
         new.unpersist()
     return table
