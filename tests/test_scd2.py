@@ -198,3 +198,18 @@ def test_plain_rule_on_delivered_customers_matches_python_fold(spark, data_root)
             want.append((*row[:8], i == len(opened) - 1, row[8]))
     got = [tuple(r) for r in bronze_customer_plain_compare(spark, d).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 3), values, values, st.integers(1, 5), st.integers(0, 2)),
+                min_size=1, max_size=14),
+       st.integers(0, 5), st.booleans())
+def test_property_catch_up_from_any_split_equals_history(spark, generated, split, null_safe):
+    data = {}
+    for k, a, b, batch, m in generated:
+        data.setdefault((k, batch, m), (k, "n", a, b, batch, ts(batch, m)))
+    df = rows(spark, list(data.values()))
+    stored = scd2_history(df.where(F.col("batch_no") <= split), SPEC, null_safe=null_safe)
+    stored = spark.createDataFrame(stored.select(*SPEC.stored).collect(), EMPTY_TABLE)
+    step = scd2_catch_up(stored, df.where(F.col("batch_no") > split), SPEC, null_safe=null_safe)
+    assert table(step.table) == table(scd2_history(df, SPEC, null_safe=null_safe))
