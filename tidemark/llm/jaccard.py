@@ -43,7 +43,7 @@ CELL_BITS = 18
 CELL_PARTS = 16
 BANDS = 8
 SIGNATURE_WORDS = 8
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 FANOUT = 4
 
 _MULTIPLY = np.random.default_rng(11).integers(0, 2**31, 2 * BANDS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -177,66 +177,87 @@ def _popcount(words: np.ndarray) -> np.ndarray:
     return np.bitwise_count(words).sum(axis=-1, dtype=np.int64)
 
 
-class SignatureTree:
-    """Sets by size; each node has the combined bitmap and the bounds of up to ``FANOUT`` nodes below."""
+class SignatureTrees:
+    """One tree for each part of each block, over sets in order of size.
 
-    def __init__(self, bits: np.ndarray, size: np.ndarray, rest: np.ndarray, group: np.ndarray):
-        """``rest``: how many shingles a set has from the shared one on; ``group``: what it is connected with."""
-        spare = size - _popcount(bits)
-        self.levels = [(bits, size, size, rest, spare, group, group)]
-        while len(self.levels[-1][0]) > 1:
+    Level 0 has the sets. A node above has the combined bitmap and the bounds
+    of up to ``FANOUT`` nodes below; all trees are built to the same height, so
+    the top level has one node for each tree.
+    """
+
+    def __init__(self, first: np.ndarray, bits: np.ndarray, size: np.ndarray, rest: np.ndarray, group: np.ndarray):
+        """``first``: where each tree's sets begin; ``rest``: how many shingles a set has from the shared one on."""
+        self.levels = [(bits, size, size, rest, size - _popcount(bits), group, group)]
+        self.below = [None]
+        width = np.diff(np.append(first, len(bits)))
+        while width.max() > 1:
+            fewer = -(-width // FANOUT)
+            place = np.arange(fewer.sum()) - np.repeat(np.cumsum(fewer) - fewer, fewer)
+            at = np.repeat(np.cumsum(width) - width, fewer) + place * FANOUT
+            self.below.append((at, np.diff(np.append(at, width.sum()))))
             bits, low, high, rest, spare, group_low, group_high = self.levels[-1]
-            at = np.arange(0, len(bits), FANOUT)
             self.levels.append((
                 np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
                 np.maximum.reduceat(rest, at), np.maximum.reduceat(spare, at),
                 np.minimum.reduceat(group_low, at), np.maximum.reduceat(group_high, at)))
-
-    def possible(self, other: SignatureTree, level: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Whether some set below node ``i`` may link with one below node ``j`` that it isn't connected with."""
-        bits, low, high, rest, spare, group_low, group_high = self.levels[min(level, len(self.levels) - 1)]
-        bits2, low2, high2, rest2, spare2, group_low2, group_high2 = other.levels[min(level, len(other.levels) - 1)]
-        overlap = _popcount(bits[i] & bits2[j]) + np.minimum(spare[i], spare2[j])
-        overlap = np.minimum(overlap, np.minimum(rest[i], rest2[j]))
-        apart = (group_low[i] != group_high2[j]) | (group_high[i] != group_low2[j])
-        return ((5 * high[i] >= 4 * low2[j]) & (5 * high2[j] >= 4 * low[i]) & apart
-                & (overlap >= needed_overlap(low[i], low2[j])))
-
-    def pairs(self, other: SignatureTree) -> tuple[np.ndarray, np.ndarray]:
-        """Sets of the two trees that may link, found by walking both from the top."""
-        i = j = np.zeros(1, np.int64)
-        for level in range(max(len(self.levels), len(other.levels)) - 1, -1, -1):
-            good = self.possible(other, level, i, j)
-            i, j = i[good], j[good]
-            if level:
-                i = (i[:, None] * FANOUT + np.repeat(np.arange(FANOUT), FANOUT)).ravel()
-                j = (j[:, None] * FANOUT + np.tile(np.arange(FANOUT), FANOUT)).ravel()
-                real = (i < self.width(level - 1)) & (j < other.width(level - 1))
-                i, j = i[real], j[real]
-        return i, j
-
-    def width(self, level: int) -> int:
-        """Nodes at a level; above its top a tree is its root."""
-        return len(self.levels[min(level, len(self.levels) - 1)][0])
-
-
-def _block_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of sets that may link within one block, or between its two parts."""
-    table = table.sort_by([("n_shingles", "ascending"), ("set", "ascending")])
-    part = table["part"].to_numpy()
-    sets = table["set"].to_numpy()
-    column = lambda name: table[name].to_numpy()
-    bits = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
-    trees, members = [], []
-    for p in np.unique(part):
-        mine = np.flatnonzero(part == p)
-        members.append(sets[mine])
-        trees.append(SignatureTree(bits[mine], column("n_shingles")[mine], column("rest")[mine], column("group")[mine]))
-    i, j = trees[0].pairs(trees[-1])
-    a, b = members[0][i], members[-1][j]
-    if len(trees) == 1:
-        a, b = a[i < j], b[i < j]
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            width = fewer
+
+    def possible(self, level: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The node pairs below which a set may link with one that it isn't connected with."""
+        bits, low, high, rest, spare, group_low, group_high = self.levels[level]
+        need = needed_overlap(low[i], low[j])
+        good = ((5 * high[i] >= 4 * low[j]) & (5 * high[j] >= 4 * low[i]) & (np.minimum(rest[i], rest[j]) >= need)
+                & ((group_low[i] != group_high[j]) | (group_high[i] != group_low[j])))
+        i, j, need = i[good], j[good], need[good]
+        good = _popcount(bits[i] & bits[j]) + np.minimum(spare[i], spare[j]) >= need
+        return i[good], j[good]
+
+    def pairs(self, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sets of trees ``i`` and ``j`` that may link, found by walking both from the top."""
+        for level in range(len(self.levels) - 1, 0, -1):
+            i, j = self.possible(level, i, j)
+            at, count = self.below[level]
+            each = count[i] * count[j]
+            step = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            i, j = np.repeat(i, each), np.repeat(j, each)
+            i, j = at[i] + step // count[j], at[j] + step % count[j]
+            ordered = i <= j
+            i, j = i[ordered], j[ordered]
+        return self.possible(0, i, j)
+
+
+def _block_pairs(batches):
+    """Pairs of sets that may link, from rows in order of block, part and size."""
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        column = lambda name: table[name].to_numpy()
+        shingle, x, y, part = (column(c) for c in ("shingle", "x", "y", "part"))
+        new_block = np.append(True, (shingle[1:] != shingle[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1]))
+        new_tree = new_block | np.append(True, part[1:] != part[:-1])
+        bits = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
+        trees = SignatureTrees(np.flatnonzero(new_tree), bits, column("n_shingles"), column("rest"), column("group"))
+        # a block has one tree, to be compared with itself, or two
+        one = np.flatnonzero(new_block[new_tree])
+        two = np.append(one[1:], new_tree.sum()) - 1
+        whole = (x == y)[new_block] | (one != two)
+        i, j = trees.pairs(one[whole], two[whole])
+        a, b = column("set")[i], column("set")[j]
+        both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b], axis=0)
+        return pa.RecordBatch.from_pydict({"a": both[:, 0], "b": both[:, 1]})
+
+    left = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([left, table]) if left is not None else table
+        shingle, x, y = (table[c].to_numpy() for c in ("shingle", "x", "y"))
+        ends = np.flatnonzero((shingle[1:] != shingle[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])) + 1
+        start = 0
+        while len(ends) and start < ends[-1]:  # whole blocks, a few thousand rows at once
+            stop = ends[max(np.searchsorted(ends, start + 4 * BLOCK_ROWS, "right") - 1, np.searchsorted(ends, start, "right"))]
+            yield pairs(table.slice(start, stop - start))
+            start = stop
+        left = table.slice(start)
+    if left is not None and left.num_rows:
+        yield pairs(left)
 
 
 def block_candidates(described: DataFrame, groups: DataFrame) -> DataFrame:
@@ -271,7 +292,9 @@ def block_candidates(described: DataFrame, groups: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("set"), "parts").cast("int")
     rows = (rows.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")))
-    return stored(rows.groupBy("shingle", "x", "y").applyInArrow(_block_pairs, "a long, b long").distinct(), "block-pairs")
+    rows = (rows.select("shingle", "x", "y", "part", "n_shingles", "set", "rest", "group", "signature")
+            .repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y", "part", "n_shingles", "set"))
+    return stored(rows.mapInArrow(_block_pairs, "a long, b long").distinct(), "block-pairs")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
