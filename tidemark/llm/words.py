@@ -50,9 +50,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and past-the-end byte of each word; no word crosses from one text to the next."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-end byte of each word; no word crosses from one text to the next.
+
+    ``between`` tells for each byte value whether it stands between words.
+    """
+    inside = ~between[data]
     before = np.empty(len(data), bool)
     before[:1] = False
     before[1:] = inside[:-1]
@@ -69,6 +72,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word in order, and the index of each text's first word (one more at the end)."""
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, A-Z lower-cased; both ends are in order."""
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):  # blocks of whole words keep the working arrays small
@@ -84,7 +92,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a, b = starts[done:upto] - first, ends[done:upto] - first
         hashes[done:upto] = (sums[b] - sums[a]) * _UP[a]
         done = upto
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
 
 
 def _long_word(word: np.ndarray) -> np.uint64:
