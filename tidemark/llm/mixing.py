@@ -25,7 +25,7 @@ from tidemark.llm.words import WORD
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_EPOCHS = 2
-RANGE_ROWS = 50_000
+RANGES = 4096
 
 
 def word_count(text: str = "text") -> Column:
@@ -73,25 +73,22 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
     ``epochs`` whole passes, then all documents with a place below
     ``cut_place``, and ``cut_words`` words of each document exactly there.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(source_weights(totals, weights), share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = stored(
         targets.withColumn("epochs", whole.cast("long"))
-        .withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size"))
-        .withColumn("ranges", F.ceil(F.col("rows") / RANGE_ROWS).cast("long")).drop("rows"), "mix-targets")
+        .withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size")), "mix-targets")
 
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    slim = targets.select("source", "rest", "ranges").alias("t")
-    ranged = (sizes.alias("d").join(slim, F.expr("d.source <=> t.source"))
-              .select("d.source", "d.size", "d.place", "t.rest",
-                      F.floor(F.col("d.place") * F.col("t.ranges")).alias("range")))
+    ranged = sizes.select("source", "size", "place", F.floor(F.col("place") * RANGES).alias("range"))
     in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (ranged.groupBy("source", "range", "rest").agg(F.sum("size").alias("words"))
-              .withColumn("before", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
-              .where("before <= rest and rest < before + words").select("source", "range", "before").alias("r"))
+    ranges = (ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
+              .withColumn("before", F.coalesce(F.sum("words").over(in_order), F.lit(0))).alias("r")
+              .join(targets.select("source", "rest").alias("t"), F.expr("r.source <=> t.source"))
+              .where("before <= rest and rest < before + words").select("r.source", "range", "before", "rest").alias("r"))
     inside = (ranged.alias("d").join(ranges, F.expr("d.source <=> r.source and d.range = r.range"))
-              .groupBy("d.source", "d.place", "d.rest", "r.before")
+              .groupBy("d.source", "d.place", "r.rest", "r.before")
               .agg(F.sum("size").alias("words"), F.count("*").alias("copies")))
     by_place = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (inside.withColumn("before", F.col("before") + F.coalesce(F.sum("words").over(by_place), F.lit(0)))
