@@ -30,7 +30,6 @@ EDITS = 2
 NEAR_CHARS = 60
 
 _BASE = 0xC2B2AE3D27D4EB4F
-_STEP = 1 << 16
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -214,7 +213,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_C
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
     """``docs`` with those lines taken out of ``text``, and column ``lines_dropped`` (how many)."""
-    keep = docs.columns
+    keep = [c for c in docs.columns if c.lower() != "lines_dropped"]
     gone = (repeated_lines(docs, edits, near_chars).groupBy("doc_id", "text_hash")
             .agg(F.collect_set("line").alias("gone")).alias("g"))
     joined = docs.alias("d").join(gone, F.expr("d.doc_id <=> g.doc_id and xxhash64(d.text) = g.text_hash"), "left")

@@ -113,9 +113,10 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
 
     The document at which a source's budget ends is cut after its last word
     within the budget. ``docs`` needs doc_id, text and source; other columns
-    are kept. Documents without words are in whole passes only.
+    are kept, but for one named epoch. Documents without words are in whole
+    passes only.
     """
-    keep = docs.columns
+    keep = [c for c in docs.columns if c.lower() != "epoch"]
     lower = {c.lower() for c in keep}
     mixed = next(n for n in (f"_mix{i}" for i in range(len(keep) + 1)) if n not in lower)
     sizes = stored(docs.select("source", word_count().alias("size"), place().alias("place")), "mix-sizes")

@@ -164,6 +164,7 @@ def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 def keep_good(docs: DataFrame, labels: DataFrame, most: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """``docs`` whose likelihood to be junk or abuse is below ``most``, with it as last column ``bad_score``."""
+    docs = docs.drop("bad_score")
     weights = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample))
 
     def rows(batches):

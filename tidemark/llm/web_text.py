@@ -3,7 +3,7 @@
 Every element of a page is content or not. What speaks for it is its tag, the
 words of its class and id, and how much of its text is in links; and a child is
 mostly what its parent is. Both kinds of potentials are counted on labelled
-pages. Messages go up the tree and down again (sum-product), which gives each
+pages; a few tags and names (see ``OTHER_TAGS``) are as good as certain. Messages go up the tree and down again (sum-product), which gives each
 element's exact marginal, and the text of blocks that are content is kept.
 
 Pages label themselves where they have an ``article`` or ``main`` element: what
@@ -48,6 +48,9 @@ OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "pager pagination popup promo promotion related search share sharing sidebar social sponsor "
                         "sponsored subscribe toolbar widget".split())
 CONTENT_TAGS = frozenset(("article", "main"))
+OTHER, CONTENT = "in another part", "main part"
+#: Log-odds of these two, and the most that all counted features of an element can add up to.
+CERTAIN, MOST = 12.0, 2.5
 
 Node = tuple[int, str, tuple[str, ...]]
 
@@ -105,10 +108,12 @@ def evidence(nodes: list[Node], text: list[tuple[int, bool, str]]) -> list[list[
             chars[node] += len(piece)
             linked[node] += len(piece) * link
     out = []
-    for (_, tag, names), n, in_links in zip(nodes, chars, linked):
+    for (parent, tag, names), n, in_links in zip(nodes, chars, linked):
         own = ["tag:" + tag, *("name:" + w for w in names)]
-        if tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(names):
-            own.append("other")
+        if tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(names) or (parent >= 0 and OTHER in out[parent]):
+            own.append(OTHER)
+        elif tag in CONTENT_TAGS:
+            own.append(CONTENT)
         if n:
             own.append("links" if in_links * 2 > n else "long" if n > 80 else "short")
         out.append(own)
@@ -130,11 +135,10 @@ class Model:
     """Potentials from counts; ``counts`` maps (feature or ``parent``, label or both labels) to a number."""
 
     def __init__(self, counts: dict[tuple[str, str], int]):
-        self.content, self.rest = counts.get(("all", "1"), 0) + 1, counts.get(("all", "0"), 0) + 1
-        prior = {("other", "0"): 200, ("tag:article", "1"): 20, ("tag:main", "1"): 20, ("long", "1"): 2, ("links", "0"): 2}
-        features = {f for f, _ in [*counts, *prior]} - {"all", "parent"}
-        count = lambda f, label: counts.get((f, label), 0) + prior.get((f, label), 0) + 0.5
-        self.odds = {f: math.log(count(f, "1") / self.content) - math.log(count(f, "0") / self.rest) for f in features}
+        all_content, all_rest = counts.get(("all", "1"), 0) + 1, counts.get(("all", "0"), 0) + 1
+        count = lambda f, label: counts.get((f, label), 0) + 0.5
+        self.odds = {f: math.log(count(f, "1") / all_content) - math.log(count(f, "0") / all_rest)
+                     for f in {f for f, _ in counts} - {"all", "parent", OTHER, CONTENT}}
         pair = {k: counts.get(("parent", k), 0) + s for k, s in {"00": 20, "01": 1, "10": 1, "11": 20}.items()}
         self.below = {k: n / (pair[k[0] + "0"] + pair[k[0] + "1"]) for k, n in pair.items()}
 
@@ -142,7 +146,8 @@ class Model:
         """For each element its odds to be content, given the whole page."""
         p00, p01, p10, p11 = (self.below[k] for k in ("00", "01", "10", "11"))
         clip = lambda x: min(max(x, 1e-100), 1e100)
-        odds = [math.exp(max(-50.0, min(50.0, sum(self.odds.get(f, 0.0) for f in own)))) for own in found]
+        odds = [math.exp(max(-MOST, min(MOST, sum(self.odds.get(f, 0.0) for f in own)))
+                         + CERTAIN * ((CONTENT in own) - (OTHER in own))) for own in found]
         up = [1.0] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):  # children stand after their parents
             up[i] = (p10 + p11 * odds[i]) / (p00 + p01 * odds[i])
@@ -180,7 +185,7 @@ def train(pages: DataFrame, sample: int = SAMPLE) -> Model:
                     continue
                 for (parent, _, _), own, label in zip(nodes, evidence(nodes, text), labels):
                     total.update((f, str(int(label))) for f in [*own, "all"])
-                    if parent >= 0:
+                    if parent >= 0 and CONTENT not in own:  # the main part begins by its own evidence
                         total[("parent", f"{int(labels[parent])}{int(label)}")] += 1
         yield pa.RecordBatch.from_pydict({"feature": [f for f, _ in total], "label": [x for _, x in total],
                                           "n": list(total.values())}, pa.schema(
