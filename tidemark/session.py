@@ -37,7 +37,8 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder,
+    else the warehouse folder, which executors reach as well.
     Every stored table of a job is written below it, so an executor lost in
     a later stage never forces a recomputation from the raw input.
     """
@@ -45,8 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to a folder all executors can reach")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobs"
     return d.rstrip("/")
 
 
