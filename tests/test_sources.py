@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from tidemark.plans.landing import read_csv
-from tidemark.sources.store import create_table, register_views
+from tidemark.sources.store import write_table, create_table, register_views
 
 
 def local(p):
@@ -47,3 +47,10 @@ def test_command_line_runs_a_job(spark, data_root, workdir):
     out = f"{workdir}/cli_out"
     main(["loss_ratio_by_coverage", f"{data_root}/sf0.001", "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_partitioned_overwrite_replaces_all_partitions(spark, workdir):
+    path = f"{workdir}/parts"
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "p INT, v STRING"), path, partition_by=["p"])
+    table = write_table(spark.createDataFrame([(1, "c")], "p INT, v STRING"), path, partition_by=["p"])
+    assert [tuple(r) for r in table.collect()] == [(1, "c")]

@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain integer and decimal forms accepted in CSV fields.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Plain integer and decimal forms accepted in CSV fields. Patterns end at \z, the
+# very end: $ would also match before a line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Loose ISO date as loaders write birth dates: 4-digit year, 1-2 digit month/day.
-LOOSE_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LOOSE_ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # One CSV field after its separating comma: a wholly double-quoted field
 # (which may hold commas and doubled quotes) when it ends at a comma or the
 # end of the line, else the text up to the next comma. The line gets a
 # leading comma, so every match consumes at least its separator and an empty
 # field never yields a zero-length match (after which the scan would skip
-# the next comma).
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# the next comma). Possessive repeats (*+) keep a field of any length from
+# overflowing the stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def strict_bigint(c: Column) -> Column:
@@ -47,7 +49,7 @@ def loose_iso_date(c: Column) -> Column:
 
 def strip_one_cr(c: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:
@@ -57,6 +59,6 @@ def csv_fields(line: Column) -> Column:
 
 def unquote_field(f: Column) -> Column:
     """Drop the enclosing quotes of a wholly quoted field and read "" as "."""
-    quoted = f.rlike(r'^"(?:[^"]|"")*"$')
-    inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+    quoted = f.rlike(r'^"[^"]*+(?:""[^"]*+)*+"\z')
+    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(f)

@@ -28,7 +28,6 @@ from tidemark.sources.landing import parse_entity
 from tidemark.sources.store import AppendOnlyTable, VersionedTable, write_table
 
 ARRIVAL = ("received_at", "line_no")
-LANDING_BATCH = 12
 
 
 def stored_schema(entity: str) -> T.StructType:
@@ -144,13 +143,12 @@ def load_claims(spark: SparkSession, root: str, rows: DataFrame, max_batches: in
     return table
 
 
-def landing_rows(spark: SparkSession, data_dir: str, entity: str, quarantine: str | None = None,
-                 batch_no: int = LANDING_BATCH) -> DataFrame:
+def landing_rows(spark: SparkSession, data_dir: str, entity: str, quarantine: str | None = None) -> DataFrame:
     """Conformed rows of the landing files of ``entity``; rows with a NULL key set aside.
 
     When ``quarantine`` is given the set-aside rows are written there.
     """
-    parsed = parse_entity(read_raw(spark, data_dir, "feed_lines"), entity, batch_no)
+    parsed = parse_entity(read_raw(spark, data_dir, "feed_lines"), entity)
     if entity == "claim":
         parsed = parsed.withColumn("reported_via", F.lit(None).cast("string"))
     key = CLAIM_KEY[0] if entity == "claim" else SPECS[entity].keys[0]

@@ -99,39 +99,34 @@ def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-# Columns every claim batch carries; later batches may add optional ones.
+# Columns every claim batch carries, and the first batch whose files have each later column.
 CLAIM_BASE_COLUMNS = ["claimid", "policyid", "claimamount", "claimdate", "description", "batch_no"]
+CLAIM_ADDED_COLUMNS = {"reported_via": 7}
 
 
-def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def evolve_schema(spark: SparkSession, data_dir: str, added: dict[str, int] = CLAIM_ADDED_COLUMNS) -> DataFrame:
     """Append claim batches to a table whose schema gains the columns later batches introduce.
 
-    A batch carries an optional column when any of its rows has a value for
-    it. Batches with the same columns are appended in one write, each to its
-    own partition (replaced as a unit if the write is retried); the table is read back with Parquet schema merging, so
-    rows written before a column existed read it as NULL. A column whose type
-    conflicts with the table's is refused.
+    ``added`` tells from which batch on files have a column; whether any row
+    has a value in it doesn't matter. Batches with the same columns are
+    appended in one write, each to its own partition (replaced as a unit if
+    the write is retried). The table is read with the schema it has grown to,
+    so rows written before a column existed read it as NULL. A column whose
+    type conflicts with the table's is refused.
     """
     raw = read_raw(spark, data_dir, "claim_batch")
-    optional = [c for c in raw.columns if c not in CLAIM_BASE_COLUMNS and c != "received_at"]
-    present = raw.groupBy("batch_no").agg(*[F.count(c).alias(c) for c in optional]).collect()
-    carries = {r["batch_no"]: tuple(c for c in optional if r[c] > 0) for r in present}
-    run = Run(spark, "evolve_schema")
-    path = run.path("claims_evolving")
+    path = Run(spark, "evolve_schema").path("claims_evolving")
     schema = T.StructType([raw.schema[c] for c in CLAIM_BASE_COLUMNS])
-    groups: list[tuple[tuple, list[int]]] = []
-    for b in sorted(carries):
-        if groups and groups[-1][0] == carries[b]:
-            groups[-1][1].append(b)
-        else:
-            groups.append((carries[b], [b]))
-    for cols, batches in groups:
-        part = raw.where(F.col("batch_no").isin(batches)).select(*CLAIM_BASE_COLUMNS, *cols)
+    starts = sorted({None, *added.values()}, key=lambda b: (b is not None, b))
+    for start, end in zip(starts, [*starts[1:], None]):
+        columns = [c for c, since in added.items() if start is not None and since <= start]
+        part = raw.select(*CLAIM_BASE_COLUMNS, *columns)
+        part = part.where(F.col("batch_no") >= start) if start is not None else part
+        part = part.where(F.col("batch_no") < end) if end is not None else part
         schema = evolve(schema, part.schema)
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_no").parquet(path))
-    stored = spark.read.option("mergeSchema", True).parquet(path)
-    return align(stored, schema)
+    return align(spark.read.schema(schema).parquet(path), schema)
 
 
 def conform_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -356,7 +356,7 @@ def customer_as_of_time(spark: SparkSession, data_dir: str,
     """Customer versions in effect at arrival time ``at`` (point-in-time audit)."""
     hist = customer_history(spark, data_dir)
     iv = validity_intervals(hist, ["customerid"])
-    t = F.lit(at).cast("timestamp_ntz")
+    t = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")  # as text: no time zone takes part
     live = iv.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
     return (hist.join(live.select("customerid", "_batch"), ["customerid", "_batch"])
             .select(*CUSTOMER.columns, "_batch"))
@@ -461,7 +461,7 @@ WHERE missing_customer OR missing_agent
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored claims that point at no policy ever delivered."""
     layers = Layers(spark, data_dir)
-    known = read_raw(spark, data_dir, "policy_batch").select("policyid").distinct()
+    known = read_raw(spark, data_dir, "policy_batch").select("policyid")
     claims = layers.bronze("claim")
     return (claims.join(known, ["policyid"], "left_anti")
             .select("claimid", "policyid", "claimamount", "_batch"))

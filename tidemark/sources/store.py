@@ -41,7 +41,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     if reads_path(df, path):
         raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -60,6 +60,11 @@ def append_versions(df: DataFrame, path: str, version_col: str = "_commit_versio
      .option("partitionOverwriteMode", "dynamic").partitionBy(version_col).parquet(path))
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True when a read failed because nothing is stored at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class CommitLog:
     """Which versions of a stored table are complete.
 
@@ -77,7 +82,9 @@ class CommitLog:
         if self._known is None:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                if not is_missing(e):
+                    raise
                 rows = []
             self._known = [(r.version, bool(r.snapshot)) for r in rows]
         return self._known
@@ -157,7 +164,9 @@ class VersionedTable:
             T.StructField("_change_type", T.StringType()), T.StructField("_commit_version", T.LongType())])
         try:
             ch = self.spark.read.schema(schema).parquet(self.changes_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_missing(e):
+                raise
             return self.spark.createDataFrame([], schema)
         return ch.where(F.col("_commit_version").isin(committed))
 

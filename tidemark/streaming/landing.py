@@ -30,8 +30,7 @@ class FeedParse:
 
     def handle(self, lines: DataFrame, epoch: int) -> None:
         mine = lines.where(F.col("file_name").startswith(f"incoming/{self.entity}/"))
-        parsed = parse_entity(mine, self.entity, 0).withColumn(
-            "batch_no", F.regexp_extract("file_name", r"/batch_([0-9]+)/", 1).cast("int"))
+        parsed = parse_entity(mine, self.entity)
         write_epoch(parsed, f"{self.root}/parsed", epoch)
         bad = malformed_lines(mine).join(mine.select("file_name", "line_no", "line"),
                                          ["file_name", "line_no"])
