@@ -6,8 +6,9 @@ least ``NEAR_CHARS`` characters is split into three segments: two edits leave
 one of them whole, shifted by two places at most. Segments are stored under
 their line's length and their number; a line probes them with its own
 substrings at the places a match can have, for its own length and the two
-shorter ones. The few pairs that meet are verified on their texts with a
-banded bit-parallel edit distance.
+shorter ones. Lines that meet but differ in too many pairs of letters, as near
+copies of a long line do, are left out at once; the few others are verified on
+their texts with a banded bit-parallel edit distance.
 
 Defined results: null and empty texts stay as they are, and blank lines are
 kept and never compared; exact copies of a row are one document and keep the
@@ -61,6 +62,16 @@ class Lines:
     def part(self, at: np.ndarray, length: np.ndarray) -> np.ndarray:
         return (self.sums[at + length] - self.sums[at]) * self.up[at]
 
+    def letter_pairs(self) -> np.ndarray:
+        """For each line 64 bits: whether its pairs of neighbouring letters of each kind are odd in number.
+
+        An edit takes or adds four pairs at most, so it turns four bits at most.
+        """
+        kind = mix(self.chars[:-1].astype(np.uint64) << np.uint64(32) | self.chars[1:]) >> np.uint64(58)
+        sums = np.zeros(len(self.chars) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.uint64(1) << kind, out=sums[1:len(kind) + 1])
+        return np.where(self.length > 1, sums[self.start + np.maximum(self.length, 1) - 1] ^ sums[self.start], np.uint64(0))
+
     def text(self, i: int) -> str:
         a = self.start[i]
         return self.chars[a:a + self.length[i]].tobytes().decode("utf-32-le", "surrogatepass")
@@ -150,12 +161,12 @@ def _segments(edits: int, near_chars: int, probing: bool):
             new = (x.length[at] >= near_chars) & ~np.isin(hashes, seen, assume_unique=True)
             hashes, at = hashes[new], at[new]
             seen = np.concatenate([seen, hashes])
-            length = x.length[at]
+            length, odd = x.length[at], x.letter_pairs()[at].view(np.int64)
             places = probes(length, edits) if probing else (
                 (i, length, *segment(length, i, edits)) for i in range(edits + 1))
             for i, stored_length, start, size in places:
                 key = mix(x.part(x.start[at] + start, size) + (stored_length * (edits + 1) + i).astype(np.uint64))
-                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "hash": hashes.view(np.int64)})
+                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "hash": hashes.view(np.int64), "odd": odd})
     return rows
 
 
@@ -181,9 +192,10 @@ def _verified(edits: int):
 def near_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
     """Pairs ``a, b`` of hashes of different lines at most ``edits`` apart; each pair once."""
     texts = docs.select("text")
-    index = texts.mapInArrow(_segments(edits, near_chars, False), "key long, hash long").distinct()
-    probe = texts.mapInArrow(_segments(edits, near_chars, True), "key long, hash long")
-    pairs = stored(index.alias("i").join(probe.alias("p"), "key").where("i.hash != p.hash")
+    index = texts.mapInArrow(_segments(edits, near_chars, False), "key long, hash long, odd long").distinct()
+    probe = texts.mapInArrow(_segments(edits, near_chars, True), "key long, hash long, odd long")
+    alike = F.expr(f"i.key = p.key and i.hash != p.hash and bit_count(i.odd ^ p.odd) <= {4 * edits}")
+    pairs = stored(index.alias("i").join(probe.alias("p"), alike)
                    .select(F.least("i.hash", "p.hash").alias("a"), F.greatest("i.hash", "p.hash").alias("b"))
                    .distinct(), "line-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("hash"))
