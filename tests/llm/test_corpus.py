@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,10 +210,10 @@ def test_main_text(spark):
 
 def test_lattice_sums_all_segmentations():
     p = {"▁a": 0.2, "b": 0.1, "▁ab": 0.05, "▁": 0.1, "a": 0.05}
-    go, stop = 1 - likelihood.STOP, likelihood.STOP
+    go, stop = 0.6, 0.4
     ways = (0.05 * stop, 0.2 * 0.1 * go * stop, 0.1 * 0.05 * 0.1 * go**2 * stop)
-    assert 10 ** likelihood.lattice_log10("ab", p, 3) == pytest.approx(sum(ways), rel=1e-4)
-    assert likelihood.lattice_log10("b" * 20_000, p, 3) < -20_000
+    assert 10 ** likelihood.lattice_log10("ab", p, 3, stop) == pytest.approx(sum(ways), rel=1e-4)
+    assert likelihood.lattice_log10("b" * 20_000, p, 3, stop) < -20_000
 
 
 def test_likelihood_counts(spark, texts):
@@ -220,3 +221,17 @@ def test_likelihood_counts(spark, texts):
     rows = likelihood.score_documents(table(spark, texts), os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model").collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i + 1: len(words(t)) + 1 for i, t in enumerate(texts)}
     assert all(r.score < 0 for r in rows)
+
+
+def test_likelihood_learns_from_training_texts_only(spark):
+    import os
+    rnd = random.Random(5)
+    text = lambda parts: " ".join("".join(rnd.choices(parts, k=rnd.randint(2, 5))) for _ in range(60))
+    odd, common = ["bzk", "qwx", "vfj", "xgz", "kpq"], ["the", "ing", "er", "con", "ly"]  # pieces of invented words
+    held = [i for i in range(1, 5000) if zlib.crc32(str(i).encode()) % 10 == 0][:40]
+    train = [i for i in range(1, 5000) if zlib.crc32(str(i).encode()) % 10][:280]
+    rows = [(i, text(odd)) for i in train + held[:20]] + [(i, text(common)) for i in held[20:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in likelihood.score_documents(docs, os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model").collect()}
+    assert all(got[i].train_tokens == 280 * 61 and got[i].held_out for i in held)
+    assert min(got[i].score for i in held[:20]) > max(got[i].score for i in held[20:])

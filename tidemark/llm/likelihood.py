@@ -1,10 +1,11 @@
 """How likely texts are under a language model of words and of the pieces words are made of.
 
-A word that training texts have is as likely as it was frequent there. Some
-likelihood is left for new words (as much as there were different words), and
-is shared out by pieces: a subword vocabulary gives each piece a weight by its
-rank, and a word's likelihood is the sum over all ways to put it together from
-pieces, found by a forward recursion over the lattice of its letters.
+A word that training texts have is about as likely as it was frequent there.
+Each different word gives up a part of a count for new words; this is shared
+out by pieces: a subword vocabulary's own scores and the pieces of all training
+words weigh each piece, and a word's likelihood is the sum over all ways to put
+it together from pieces, found by a forward recursion over the lattice of its
+letters. Words that a text has had so far become more likely in the rest of it.
 
 Texts are read once, in blocks of some million words. A block keeps each of
 its words once and its texts as numbers of these; so only words travel, and
@@ -20,7 +21,8 @@ from __future__ import annotations
 
 import math
 import os
-import uuid
+import secrets
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,9 @@ from tidemark.llm.words import text_bytes, word_spans
 
 BLOCK_WORDS = 3_000_000
 NEW_LETTER = 1e-7
-STOP = 0.4
 SMOOTHING = 0.1
+VOCABULARY_WEIGHT = 1000
+CORPUS_WEIGHT = 1000
 WORD_START = "▁"
 
 
@@ -42,20 +45,36 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
-def piece_likelihoods(model_file: str) -> dict[str, float]:
-    """Pieces of a sentencepiece vocabulary; likelihood falls with rank, by the vocabulary's own scores."""
-    import sentencepiece
-    vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    scores = {vocabulary.id_to_piece(i): vocabulary.get_score(i) for i in range(vocabulary.get_piece_size())
+def piece_likelihoods(vocabulary, counts: dict[int, int]) -> dict[str, float]:
+    """Likelihood of each piece: its count, and its own score as if it had been seen in VOCABULARY_WEIGHT pieces more."""
+    scores = {i: vocabulary.get_score(i) for i in range(vocabulary.get_piece_size())
               if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))}
     top = max(scores.values())
-    weights = {p: 1 / (top - s + 10) for p, s in scores.items()}
-    total = sum(weights.values())
-    return {p: w / total for p, w in weights.items()}
+    weights = {i: 1 / (top - s + 10) for i, s in scores.items()}
+    share = VOCABULARY_WEIGHT / sum(weights.values())
+    total = VOCABULARY_WEIGHT + sum(counts.get(i, 0) for i in scores)
+    return {vocabulary.id_to_piece(i): (counts.get(i, 0) + share * w) / total for i, w in weights.items()}
+
+
+def _piece_counts(vocabulary_file):
+    """How often the words of a partition have each piece: a row per piece of the vocabulary at most."""
+    def rows(batches):
+        import sentencepiece
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=vocabulary_file.value)
+        counts = np.zeros(vocabulary.get_piece_size(), np.int64)
+        for b in batches:
+            found = chain.from_iterable(vocabulary.encode(b.column("word").to_pylist(), num_threads=1))
+            counts += np.bincount(np.fromiter(found, np.int64), minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found])], ["piece", "n"])
+    return rows
 
 
-def lattice_log10(word: str, likelihoods: dict[str, float], longest: int) -> float:
-    """log10 of the sum over all segmentations of ``word``; sums are kept near one by taking out a power."""
+def lattice_log10(word: str, likelihoods: dict[str, float], longest: int, stop: float) -> float:
+    """log10 of the sum over all segmentations of ``word``; sums are kept near one by taking out a power.
+
+    A word ends after each of its pieces with likelihood ``stop``.
+    """
     word = WORD_START + word
     ahead = [0.0] * (len(word) + 1)
     ahead[0] = 1.0
@@ -70,13 +89,13 @@ def lattice_log10(word: str, likelihoods: dict[str, float], longest: int) -> flo
             for j in window:
                 ahead[j] /= here
             here = 1.0
-        here *= 1 - STOP
+        here *= 1 - stop
         ahead[i + 1] += here * NEW_LETTER
         for j in range(i + 1, min(len(word), i + longest) + 1):
             p = get(word[i:j])
             if p:
                 ahead[j] += here * p
-    return power + math.log10(ahead[-1]) + math.log10(STOP / (1 - STOP))
+    return power + math.log10(ahead[-1]) + math.log10(stop / (1 - stop))
 
 
 def _lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -95,7 +114,7 @@ def _lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _blocks(schema: pa.Schema):
     def flush(waiting):
-        block = uuid.uuid4().hex
+        block = secrets.randbits(63)
         coded = pa.chunked_array([w for _, w, _ in waiting]).combine_chunks().dictionary_encode()
         if isinstance(coded, pa.ChunkedArray):
             coded = coded.combine_chunks()
@@ -137,55 +156,75 @@ def _blocks(schema: pa.Schema):
     return rows
 
 
-def _word_scores(likelihoods):
+def _word_scores(likelihoods, stop):
     longest = max(map(len, likelihoods.value))
 
     def rows(batches):
         for b in batches:
-            scores = [lattice_log10(w, likelihoods.value, longest) for w in b.column("word").to_pylist()]
+            scores = [lattice_log10(w, likelihoods.value, longest, stop) for w in b.column("word").to_pylist()]
             yield b.append_column("pieces", pa.array(scores, pa.float64()))
     return rows
 
 
+def _times_before(words: np.ndarray) -> np.ndarray:
+    """How often each word of a text has come before in it."""
+    order = np.argsort(words, kind="stable")
+    ordered = words[order]
+    times = np.empty(len(words), np.int64)
+    times[order] = np.arange(len(words)) - np.searchsorted(ordered, ordered)
+    return times
+
+
 def score_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of each text, in log10.
 
     ``base_score`` is a smoothed count of words alone.
     """
+    import sentencepiece
     from pyspark.sql.pandas.types import to_arrow_schema
     spark = docs.sparkSession
     kind = dict(docs.dtypes)["doc_id"]
-    shape = f"block string, number int, word string, seen long, doc_id {kind}, held_out boolean, words binary"
+    shape = f"block long, number int, word string, seen long, doc_id {kind}, held_out boolean, words binary"
     arrow = to_arrow_schema(spark.createDataFrame([], shape).schema)
     blocks = stored(docs.select("doc_id", "text", held_out().alias("held_out")).mapInArrow(_blocks(arrow), shape), "word-blocks")
     texts = blocks.where("words is not null").select("block", "doc_id", "held_out", "words")
     words = blocks.where("word is not null").select("block", "number", "word", "seen")
-    likelihoods = spark.sparkContext.broadcast(piece_likelihoods(model_file))
-    vocabulary = stored(words.groupBy("word").agg(F.sum("seen").alias("seen"))
-                        .mapInArrow(_word_scores(likelihoods), "word string, seen long, pieces double"), "vocabulary")
     ends = texts.where("not held_out").count()
-    total, different = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    total, different = total + ends, different + (ends > 0)
+    vocabulary = stored(words.groupBy("word").agg(F.sum("seen").alias("seen")), "vocabulary")
+    total, different, once, twice = vocabulary.agg(
+        F.coalesce(F.sum("seen"), F.lit(0)), *(F.count_if(F.expr(f"seen {n}")) for n in ("> 0", "= 1", "= 2"))).first()
+    given_up = (once + 1) / (once + 2 * twice + 2)
+    for_new = given_up * different or 1.0
+
+    public = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    counts = dict(vocabulary.where("seen > 0").select("word").mapInArrow(
+        _piece_counts(spark.sparkContext.broadcast(public.serialized_model_proto())), "piece int, n long")
+        .groupBy("piece").agg(F.sum("n")).collect())  # a row per piece of the vocabulary at most
+    likelihoods = spark.sparkContext.broadcast(piece_likelihoods(public, counts))
+    stop = (different + 2) / (different + sum(counts.values()) + 5)
+    end = (ends + SMOOTHING) / (total + ends + 2 * SMOOTHING)
 
     def together(texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words["number"].to_numpy())
         seen = np.append(words["seen"].to_numpy()[order], ends)
-        pieces_log = np.append(words["pieces"].to_numpy()[order], -300.0)
-        base = np.log10((seen + SMOOTHING) / (total + SMOOTHING * (different + 1)))
-        model = np.log10((seen + max(different, 1) * 10.0 ** np.maximum(pieces_log, -290)) / max(total + different, 1))
-        new = (seen == 0) & (pieces_log < -290)
-        model[new] = pieces_log[new] + math.log10(max(different, 1) / max(total + different, 1))
-        model[-1] = math.log10((ends + SMOOTHING) / max(total + different, 1))
+        pieces_log = words["pieces"].to_numpy()[order]
+        base = np.log10((seen + SMOOTHING) / (total + ends + SMOOTHING * (different + (ends > 0) + 1)))
+        corpus = (np.maximum(seen[:-1] - given_up, 0) + for_new * 10.0 ** np.maximum(pieces_log, -290)) / max(total, 1)
+        beyond = np.where((seen[:-1] == 0) & (pieces_log < -290), pieces_log + 290, 0.0)  # too small for a float
         rows = []
         for own in texts["words"]:
-            at = np.append(np.frombuffer(own.as_buffer(), np.int32), len(seen) - 1)
-            rows.append((len(at), int((seen[at] > 0).sum()), base[at].sum(), model[at].sum()))
+            at = np.frombuffer(own.as_buffer(), np.int32)
+            before = _times_before(at)
+            likely = (before + CORPUS_WEIGHT * corpus[at]) / (np.arange(len(at)) + CORPUS_WEIGHT)
+            score = np.log10(likely * (1 - end)).sum() + beyond[at[before == 0]].sum() + math.log10(end)
+            rows.append((len(at) + 1, int((seen[at] > 0).sum()) + (ends > 0), base[at].sum() + base[-1], score))
         n, known, base_score, score = zip(*rows) if rows else ((), (), (), ())
         return pa.table({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n, pa.int64()),
-                         "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array([total] * len(n), pa.int64()),
+                         "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array([total + ends] * len(n), pa.int64()),
                          "base_score": pa.array(base_score, pa.float64()), "score": pa.array(score, pa.float64())})
 
-    scored = words.select("block", "number", "word").join(vocabulary, "word").select(
+    scored_words = vocabulary.mapInArrow(_word_scores(likelihoods, stop), "word string, seen long, pieces double")
+    scored = words.select("block", "number", "word").join(scored_words, "word").select(
         F.col("block").alias("of_block"), "number", "seen", "pieces")
     return (texts.groupBy("block").cogroup(scored.groupBy("of_block")).applyInArrow(
         together, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
