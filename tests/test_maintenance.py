@@ -6,9 +6,12 @@ from pyspark.sql import types as T
 
 from tidemark.operators.facts import delete_where, first_arrivals, insert_new, last_arrivals, update_where, upsert
 from tidemark.operators.history import (
-    as_of_from_changes, changes_between, restore_changes, scd2_as_of, scd2_change_feed)
+    as_of_from_changes, changes_between, insert_feed, restore_changes, scd2_as_of, scd2_change_feed)
 from tidemark.operators.schema import SchemaConflict, align, check_required, evolve
 from tidemark.operators.scd2 import Scd2Spec, scd2_history
+from tidemark.plans.audit import changes_of, restore
+from tidemark.plans.maintenance import delete_unpaid_claims, standardise_regions
+from tidemark.sources.store import VersionedTable
 
 import datetime as dt
 
@@ -99,3 +102,27 @@ def test_restore_changes_turn_latest_into_target(spark):
     got = sorted((r.k, r._batch, r._change_type, r.current) for r in ch.collect())
     assert got == [(1, 1, "update_postimage", True), (1, 1, "update_preimage", False),
                    (1, 2, "delete", False), (1, 3, "delete", True), (2, 2, "delete", True)]
+
+
+def test_updates_deletes_and_restores_are_committed_versions(spark, workdir):
+    # Made-up tables of two versions each.
+    one = spark.createDataFrame([(1, " west ", 1), (2, None, 1)], "id BIGINT, region STRING, _batch INT")
+    two = one.union(spark.createDataFrame([(3, "Mars", 2)], one.schema))
+    people = VersionedTable(spark, f"{workdir}/people", one.schema)
+    people.commit(2, two, insert_feed(two), covers=[1, 2])
+    rows = lambda df: sorted((tuple(r)[:2] for r in df.collect()), key=lambda r: r[0])
+    assert rows(standardise_regions(people)) == [(1, "West"), (2, None), (3, "Mars")]
+    undone = restore(people, 1, ["id"])
+    assert sorted((r.id, r._change_type) for r in undone.collect()) == [
+        (1, "update_postimage"), (1, "update_preimage"), (3, "delete")]
+    again = VersionedTable(spark, people.root, one.schema)  # as another run finds it
+    assert again.last_version() == 4 and rows(again.read()) == [(1, " west "), (2, None)]
+    for version, expected in {1: [(1, " west "), (2, None)], 2: [(1, " west "), (2, None), (3, "Mars")],
+                              3: [(1, "West"), (2, None), (3, "Mars")]}.items():
+        assert rows(again.read_as_of(version, ["id"])) == expected
+
+    amounts = spark.createDataFrame([(1, 0.0, 1), (2, None, 1), (3, 2.0, 1)], "claimid BIGINT, claimamount DOUBLE, _batch INT")
+    claims = VersionedTable(spark, f"{workdir}/claims", amounts.schema)
+    claims.commit(1, amounts, insert_feed(amounts))
+    assert rows(delete_unpaid_claims(claims)) == [(2, None), (3, 2.0)]
+    assert [(r.claimid, r._change_type) for r in changes_of(claims, 2).collect()] == [(1, "delete")]

@@ -17,9 +17,9 @@ from tidemark.operators.history import (
     scd2_change_feed, scd2_every_version)
 from tidemark.plans.insurance import (
     LAYERS_SQL, SILVER_SUBSET, SPECS, Layers, gold_policy as build_gold_policy)
-from tidemark.plans.jobs import consume_changes
+from tidemark.plans.jobs import consume_changes, stored_schema
 from tidemark.plans.pipeline import Run
-from tidemark.sources.store import write_table
+from tidemark.sources.store import VersionedTable, write_table
 
 
 def feed_of(layers: Layers, entity: str) -> DataFrame:
@@ -86,24 +86,36 @@ def as_of_every_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2_every_version(layers.history("policy"), spec.stored, spec.flag, 1, last)
 
 
+def stored_history(spark: SparkSession, data_dir: str, entity: str, root: str) -> VersionedTable:
+    """The bronze table of ``entity`` stored at ``root``, readable as of each of its batches."""
+    layers = Layers(spark, data_dir)
+    table = VersionedTable(spark, root, stored_schema(entity))
+    last = layers.rows(entity).agg(F.max("batch_no")).first()[0]
+    if last:
+        table.commit(last, layers.bronze(entity), feed_of(layers, entity), covers=list(range(1, last + 1)))
+    return table
+
+
+def restore(table: VersionedTable, version: int, row_key: list[str]) -> DataFrame:
+    """Commit the state of ``version`` as the table's next version; returns that commit's change rows."""
+    new_version = table.last_version() + 1
+    target = table.read_as_of(version, row_key)
+    table.commit(new_version, target, restore_changes(table.read(), target, row_key, new_version))
+    return changes_of(table, new_version)
+
+
+def changes_of(table: VersionedTable, version: int) -> DataFrame:
+    """The change rows of one committed version."""
+    return read_between(table.read_changes(), version, version)
+
+
 def restore_version(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
     """Revert bronze customers to ``version`` as a new version; return that commit's changes.
 
-    The restore is committed like any other write: the restored table and
-    its change rows are stored under the next version number, and the
-    earlier versions stay readable from the change table.
+    Earlier versions stay readable.
     """
-    layers = Layers(spark, data_dir)
-    spec = SPECS["customer"]
-    hist = layers.history("customer")
-    latest = hist.select(*spec.stored)
-    new_version = (layers.rows("customer").agg(F.max("batch_no")).first()[0] or 0) + 1
-    target = scd2_as_of(hist, spec.stored, spec.flag, version)
-    changes = restore_changes(latest, target, ["customerid", "_batch"], new_version)
-    run = Run(spark, "restore_version")
-    stored_changes = write_table(changes, run.path("bronze_customer_changes"), partition_by=["_commit_version"])
-    write_table(target, run.path(f"bronze_customer/v={new_version}"))
-    return stored_changes
+    table = stored_history(spark, data_dir, "customer", Run(spark, "restore_version").path("bronze_customer"))
+    return restore(table, version, ["customerid", "_batch"])
 
 
 def gold_policy_as_of(spark: SparkSession, data_dir: str, version: int = 6) -> DataFrame:

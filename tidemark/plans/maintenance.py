@@ -15,19 +15,16 @@ from tidemark.operators.facts import delete_where as delete_rows
 from tidemark.operators.facts import last_arrivals, update_where as update_rows
 from tidemark.operators.latest import first_per_key
 from tidemark.operators.schema import align, check_required, evolve
+from tidemark.plans.audit import stored_history
 from tidemark.plans.insurance import CLAIM_COLUMNS, CUSTOMER, LAYERS_SQL, Layers, conform
 from tidemark.plans.pipeline import Run
 from tidemark.sources.batches import read_raw
-from tidemark.sources.store import write_table
+from tidemark.sources.store import VersionedTable, write_table
 
 # Standard customer region names.
 STANDARD_REGIONS = ["North", "South", "East", "West", "Central"]
 
 
-def _next_version(rows: DataFrame) -> int:
-    return (rows.agg(F.max("batch_no")).first()[0] or 0) + 1
-
-
 def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain upsert of claim batches: a later arrival replaces the stored claim in full.
 
@@ -54,30 +51,35 @@ def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.write("claims_upserted", table)
 
 
-def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set customer regions that are case or spacing variants of a standard name to that name."""
-    layers = Layers(spark, data_dir)
-    target = layers.bronze("customer")
+def standardise_regions(table: VersionedTable) -> DataFrame:
+    """Set regions that are case or spacing variants of a standard name to that name, as the table's next version."""
     norm = F.lower(F.regexp_replace(F.col("region"), r"^\s+|\s+$", ""))
     standard = F.lit(None).cast("string")
     for name in STANDARD_REGIONS:
         standard = F.when(norm == name.lower(), F.lit(name)).otherwise(standard)
     cond = standard.isNotNull() & (F.col("region") != standard)
-    version = _next_version(layers.rows("customer"))
-    result = update_rows(target, cond, {"region": standard}, version)
+    version = table.last_version() + 1
+    result = update_rows(table.read(), cond, {"region": standard}, version)
+    return table.commit(version, result.table, result.changes)
+
+
+def delete_unpaid_claims(table: VersionedTable) -> DataFrame:
+    """Delete claims whose amount is zero or negative (a NULL amount is kept), as the table's next version."""
+    version = table.last_version() + 1
+    result = delete_rows(table.read(), F.col("claimamount") <= 0, version)
+    return table.commit(version, result.table, result.changes)
+
+
+def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze customers with standard region names; the update is a version of its own."""
     run = Run(spark, "update_where")
-    write_table(result.changes, run.path("bronze_customer_changes"), partition_by=["_commit_version"])
-    return run.write(f"bronze_customer/v={version}", result.table)
+    return standardise_regions(stored_history(spark, data_dir, "customer", run.path("bronze_customer")))
 
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete claims whose amount is zero or negative (a NULL amount is kept)."""
-    layers = Layers(spark, data_dir)
-    version = _next_version(layers.rows("claim"))
-    result = delete_rows(layers.bronze("claim"), F.col("claimamount") <= 0, version)
+    """Bronze claims without those of zero or less; the delete is a version of its own."""
     run = Run(spark, "delete_where")
-    write_table(result.changes, run.path("bronze_claim_changes"), partition_by=["_commit_version"])
-    return run.write(f"bronze_claim/v={version}", result.table)
+    return delete_unpaid_claims(stored_history(spark, data_dir, "claim", run.path("bronze_claim")))
 
 
 CLAIM_REQUIRED = ["claimid", "claimamount", "claimdate", "description"]
