@@ -13,6 +13,9 @@ similarity of at least 80 %; the result is the groups that links connect.
    combined bitmaps of the sets below and the range of their sizes; two trees
    are walked together, and pairs of nodes whose sets can't overlap enough are
    left out with all that is below. What is left is compared shingle by shingle.
+   In large blocks each node first meets only the one most like it outside its
+   group. That connects a large group of copies with a few comparisons for each
+   node, and the full search then leaves out all pairs inside it.
 
 Which shingles are rare comes from counts over all documents in a table of
 fixed size. A block of more than ``BLOCK_ROWS`` nodes is cut into parts, and
@@ -44,6 +47,7 @@ CELL_PARTS = 16
 BANDS = 8
 SIGNATURE_WORDS = 8
 BLOCK_ROWS = 512
+LARGE_BLOCK = 32
 FANOUT = 4
 
 _MULTIPLY = np.random.default_rng(11).integers(0, 2**31, 2 * BANDS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -226,8 +230,20 @@ class SignatureTrees:
         return self.possible(0, i, j)
 
 
-def _block_pairs(batches):
-    """Pairs of sets that may link, from rows in order of block, part and size."""
+def _most_alike(bits: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs ``i, j`` those that are the best one of either side, by shared bits of all."""
+    i, j = np.append(i, j), np.append(j, i)
+    alike = _popcount(bits[i] & bits[j]) / np.maximum(_popcount(bits[i] | bits[j]), 1)
+    order = np.lexsort((j, -alike, i))
+    best = order[np.append(True, np.diff(i[order]) > 0)[:len(order)]]
+    return i[best], j[best]
+
+
+def _block_pairs(batches, nearest: bool = False):
+    """Pairs of sets that may link, from rows in order of block, part and size.
+
+    With ``nearest`` each set of a block gets only the partner most like it.
+    """
     def pairs(table: pa.Table) -> pa.RecordBatch:
         column = lambda name: table[name].to_numpy()
         shingle, x, y, part = (column(c) for c in ("shingle", "x", "y", "part"))
@@ -240,6 +256,8 @@ def _block_pairs(batches):
         two = np.append(one[1:], new_tree.sum()) - 1
         whole = (x == y)[new_block] | (one != two)
         i, j = trees.pairs(one[whole], two[whole])
+        if nearest:
+            i, j = _most_alike(bits, i, j)
         a, b = column("set")[i], column("set")[j]
         both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1)[a != b], axis=0)
         return pa.RecordBatch.from_pydict({"a": both[:, 0], "b": both[:, 1]})
@@ -260,14 +278,30 @@ def _block_pairs(batches):
         yield pairs(left)
 
 
-def block_candidates(described: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets (``a, b``) in different ``groups`` that may link, none left out."""
-    sets = (described.where("prefix is not null").select("set", "n_shingles", "prefix")
-            .join(groups.toDF("set", "group"), "set", "left").withColumn("group", F.coalesce("group", "set")))
-    shared = (sets.select("group", F.explode("prefix").alias("shingle")).groupBy("shingle")
-              .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows"))
-              .where("low < high").select("shingle", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts")))
-    shared = stored(shared, "shared-shingles")
+def _nearest_in_blocks(batches):
+    return _block_pairs(batches, nearest=True)
+
+
+def _with_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    return sets.join(groups.toDF("set", "group"), "set", "left").withColumn("group", F.coalesce("group", "set"))
+
+
+def shared_shingles(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """The first shingles that sets of several ``groups`` share, with the number of ``rows`` that have them."""
+    sets = _with_group(described.where("prefix is not null").select("set", "prefix"), groups)
+    return stored(
+        sets.select("group", F.explode("prefix").alias("shingle")).groupBy("shingle")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows"))
+        .where("low < high").select("shingle", "rows"), "shared-shingles")
+
+
+def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame, nearest: bool = False) -> DataFrame:
+    """Pairs of sets (``a, b``) in different ``groups`` that share a shingle of ``shared`` and may link.
+
+    None is left out, unless ``nearest`` asks for each set's most likely partner
+    in its part of a block alone.
+    """
+    shared = shared.withColumn("parts", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")).drop("rows")
     table = bitmap.build(shared, "shingle")
 
     def members(batches):
@@ -286,15 +320,16 @@ def block_candidates(described: DataFrame, groups: DataFrame) -> DataFrame:
 
     rows = described.where("prefix is not null").select("set", "n_shingles", "prefix", "signature").mapInArrow(
         members, "shingle long, set long, n_shingles long, rest long, signature binary")
-    rows = (rows.join(shared, "shingle").dropDuplicates(["shingle", "set"])
-            .join(groups.toDF("set", "group"), "set", "left").withColumn("group", F.coalesce("group", "set")))
+    rows = _with_group(rows.join(shared, "shingle").dropDuplicates(["shingle", "set"]), groups)
     # a set of part p meets the parts from p on, and those before it
-    part = F.pmod(F.xxhash64("set"), "parts").cast("int")
-    rows = (rows.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    part = F.pmod(F.xxhash64("set", "shingle"), "parts").cast("int")
+    others = F.array("part") if nearest else F.sequence(F.lit(0), F.col("parts") - 1)
+    rows = (rows.withColumn("part", part).withColumn("other", F.explode(others))
             .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")))
     rows = (rows.select("shingle", "x", "y", "part", "n_shingles", "set", "rest", "group", "signature")
             .repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y", "part", "n_shingles", "set"))
-    return stored(rows.mapInArrow(_block_pairs, "a long, b long").distinct(), "block-pairs")
+    pairs = _nearest_in_blocks if nearest else _block_pairs
+    return stored(rows.mapInArrow(pairs, "a long, b long").distinct(), "block-pairs")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -309,7 +344,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
         _describe(common), f"doc_id {kind}, row long, n_shingles long, set long, bands array<long>, "
                            "prefix array<long>, signature binary"), "described")
     links = verified(docs, described, near_copies(described), common)
-    rest = block_candidates(described, components(links))
+    groups = components(links)
+    shared = shared_shingles(described, groups)
+    likely = block_candidates(described, groups, shared.where(F.col("rows") > LARGE_BLOCK), nearest=True)
+    links = links.union(verified(docs, described, likely, common))
+    rest = block_candidates(described, components(links), shared)
     links = links.union(verified(docs, described, rest, common))
     groups = components(links).toDF("set", "group")
     members = (described.select("doc_id", "n_shingles", "set").join(groups, "set", "left")
