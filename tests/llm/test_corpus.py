@@ -42,16 +42,39 @@ def texts():
     return [*base, base[0], " ".join(near), base[1].translate(UPPER), None, "", " \n ", base[4], "\n".join([base[2], base[3], base[2]])]
 
 
-def test_jaccard_groups_match_brute_force(spark, texts):
+def brute_force_groups(texts):
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for _ in texts:
+        before = list(group)
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 80 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
+        if group == before:
+            break
+    return {i + 1: (len(s), group[i] + 1) for i, s in enumerate(sets)}
+
+
+def test_jaccard_groups_match_brute_force(spark, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link_documents(table(spark, texts)).collect()}
-    assert got == {i + 1: (len(s), group[i] + 1) for i, s in enumerate(sets)}
+    assert got == brute_force_groups(texts)
+
+
+def test_jaccard_large_group_with_few_links(spark, monkeypatch):
+    rnd = random.Random(9)
+    base = prose(rnd, 120).split()
+    copies = []
+    for i in range(70):  # some pairs are just near enough, most are not
+        w = list(base)
+        for at in rnd.sample(range(len(w)), rnd.choice((1, 2, 2, 3))):
+            w[at] = f"n{i}"
+        copies.append(" ".join(w))
+    monkeypatch.setattr(jaccard, "LARGE_BLOCK", 8)
+    want = brute_force_groups(copies)
+    assert 1 < len({g for _, g in want.values()}) < len(copies)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link_documents(table(spark, copies)).collect()}
+    assert got == want
 
 
 def test_jaccard_many_near_copies_in_small_blocks(spark, monkeypatch):
