@@ -92,6 +92,18 @@ def test_jaccard_many_near_copies_in_small_blocks(spark, monkeypatch):
     assert jaccard.one_of_each_group(table(spark, copies)).count() == 1
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark):
+    rnd = random.Random(13)
+    a, b, c, d, e, f = (prose(rnd, 60) for _ in range(6))
+    near = lambda text: text + " more"
+    rows = [(None, a), (None, b), (None, near(b)), (None, near(c)), (1, c), (2, d), (2, e), (2, e), (3, near(e)), (3, f),
+            (None, None), (4, None), (4, "")]
+    got = [tuple(r) for r in jaccard.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len([r for r in got if r in ((None, b), (None, near(b)))]) == 1
+    assert sorted((r for r in got if r not in ((None, b), (None, near(b)))), key=str) == sorted(
+        [(None, a), (1, c), (2, d), (2, e), (3, f), (None, None), (4, None), (4, "")], key=str)
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")

@@ -332,10 +332,11 @@ def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame,
     return stored(rows.mapInArrow(pairs, "a long, b long").distinct(), "block-pairs")
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
+def link_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, row, n_shingles, component_id, first`` for every row of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest doc_id that links lead to.
+    ``row`` is the hash of both columns, and ``first`` that of the row which
+    stands for its group: the one with the smallest doc_id, null ones last.
     """
     kind = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -351,20 +352,34 @@ def link_documents(docs: DataFrame) -> DataFrame:
     rest = block_candidates(described, components(links), shared)
     links = links.union(verified(docs, described, rest, common))
     groups = components(links).toDF("set", "group")
-    members = (described.select("doc_id", "n_shingles", "set").join(groups, "set", "left")
+    members = (described.select("doc_id", "row", "n_shingles", "set").join(groups, "set", "left")
                .withColumn("group", F.coalesce("group", "set")))
-    least = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    least = members.where("group is not null").groupBy("group").agg(F.min(place).alias("least"), F.count("*").alias("n"))
     return (members.join(least.where("n > 1").drop("n"), "group", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "row", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+                    F.coalesce("least.row", "row").alias("first")))
+
+
+def link_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id that links lead to.
+    """
+    return link_rows(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that link to a document with a smaller id; exact copies of a row count once."""
-    keep = docs.columns
-    gone = (link_documents(docs).where("component_id < doc_id or (doc_id is null and component_id is not null)")
-            .select("doc_id").distinct().alias("g"))
-    left = docs.alias("d").join(gone, F.expr("d.doc_id <=> g.doc_id"), "left_anti")
-    return left.dropDuplicates(["doc_id"]).select(*[F.col(f"`{c}`") for c in keep])
+    """``docs`` with one row of each group, that with the smallest id; exact copies of a row count once.
+
+    Rows are told apart by id and text, so different texts without an id, or
+    under the same one, are documents of their own.
+    """
+    gone = link_rows(docs).where("row != first").select("doc_id", "row").distinct().alias("g")
+    row = F.xxhash64("d.doc_id", "d.text")
+    left = docs.alias("d").join(gone, F.expr("d.doc_id <=> g.doc_id and xxhash64(d.doc_id, d.text) = g.row"), "left_anti")
+    kept = left.select(F.struct("d.*").alias("kept"), F.col("d.doc_id").alias("doc_id"), row.alias("row"))
+    return kept.dropDuplicates(["doc_id", "row"]).select("kept.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
