@@ -243,6 +243,19 @@ def test_main_text(spark):
     assert got == {1: "One & two\nFirst bold line\nSecond", 2: "", 3: "", 4: "One & two\nFirst bold line\nSec"}
 
 
+def test_main_text_inside_wrappers(spark):
+    body = PAGE[PAGE.index("<body>") + 6:PAGE.index("</body>")]
+    plain = "<nav><a href=/>Home</a></nav><div>" + ("<p>" + "Some long text. " * 20) * 9 + "</div>"
+    around = [("<body class='has-sidebar'>", ""), ("<div class='no-comments'>", "</div>"), ("<form>", "</form>"), ("<div id=sidebar>", "</div>")]
+    pages = [a + x + b for x in (body, plain) for a, b in around]
+    usual = [f"<nav><a href=/>Home</a></nav><article>{('<p>' + 'Some words %d. ' * 9) * 9 % (*[i] * 81,)}</article>" for i in range(20)]
+    frame = spark.createDataFrame(list(enumerate([PAGE, *usual])), "page_id long, html string")
+    for model in (web_text.train(frame), web_text.train(frame.where("page_id = 0")), web_text.Model({})):
+        assert [web_text.main_text(p, model) for p in pages[:4]] == ["One & two\nFirst bold line\nSecond"] * 4
+    model = web_text.train(frame)
+    assert [web_text.main_text(p, model) for p in pages[4:]] == ["\n".join([("Some long text. " * 20).strip()] * 9)] * 4
+
+
 def test_lattice_sums_all_segmentations():
     p = {"▁a": 0.2, "b": 0.1, "▁ab": 0.05, "▁": 0.1, "a": 0.05}
     go, stop = 0.6, 0.4

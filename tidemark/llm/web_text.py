@@ -3,9 +3,14 @@
 Every element of a page is content or not. What speaks for it is its tag, the
 words of its class and id, and how much of its text is in links; and a child is
 mostly what its parent is. Both kinds of potentials are counted on labelled
-pages; a few tags and names (see ``OTHER_TAGS``) are as good as certain. Messages go up the tree and down again (sum-product), which gives each
+pages. Some tags and names (see ``OTHER_TAGS``) speak for all that is inside
+them too; they start with ``BUILT_IN`` counts, which the pages can outweigh.
+Messages go up the tree and down again (sum-product), which gives each
 element's exact marginal, and the text of blocks that are content is kept.
 
+An element around the page's main part, such as a form around everything, says
+nothing about what is inside.
+
 Pages label themselves where they have an ``article`` or ``main`` element: what
 is inside is content, except for parts that are navigation, forms and the like.
 At most ``SAMPLE`` such pages are used, drawn by hash.
@@ -41,20 +46,34 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 #: Elements that a start tag of the same group closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-#: Elements and words in class, id or role that are never an article's text.
+#: Elements and words in class, id or role that are seldom an article's text.
 OTHER_TAGS = frozenset("nav footer header aside form button menu dialog head input fieldset".split())
 OTHER_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo "
                         "cookie cookies dialog footer form header menu menubar nav navbar navigation newsletter notice "
                         "pager pagination popup promo promotion related search share sharing sidebar social sponsor "
                         "sponsored subscribe toolbar widget".split())
 CONTENT_TAGS = frozenset(("article", "main"))
-OTHER, CONTENT = "in another part", "main part"
-#: Log-odds of these two, and the most that all counted features of an element can add up to.
-CERTAIN, MOST = 12.0, 2.5
+#: First words of names that tell what a page has, as in has-sidebar, and not what the element is.
+STATES = frozenset("has have hide hidden is no not show with without".split())
+CONTENT = "main part"
+#: Counts that the tags and words above start with, and the most that the other features of an element can add up to.
+BUILT_IN, MOST = 1000, 2.5
+#: An element with more than this share of the main parts (or of the text, on pages that don't name one) is around the page.
+AROUND = 0.9
 
 Node = tuple[int, str, tuple[str, ...]]
 
 
+def words_of_names(attributes: str) -> tuple[str, ...]:
+    """The words in class, id and role; a name like has-sidebar stays whole."""
+    out = set()
+    for found in NAMES.findall(attributes):
+        for name in " ".join(found).lower().split():
+            parts = [w for w in re.split(r"[^a-z]+", name) if w]
+            out.update(["-".join(parts)] if len(parts) > 1 and parts[0] in STATES else parts)
+    return tuple(sorted(out))
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, bool, str]]]:
     """Elements as ``(parent, tag, names)`` in page order, and pieces of text as ``(element, in a link, text)``.
 
@@ -91,8 +110,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, bool, str]]]:
         ends = CLOSES.get(tag)
         while ends and nodes[stack[-1]][1] in ends:
             stack.pop()
-        names = tuple(sorted({w for found in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", " ".join(found).lower()) if w}))
-        nodes.append((stack[-1], tag, names))
+        nodes.append((stack[-1], tag, words_of_names(m[4])))
         if tag not in EMPTY:
             stack.append(len(nodes) - 1)
     if at < len(page):
@@ -100,34 +118,54 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, bool, str]]]:
     return nodes, text
 
 
+def other_parts(nodes: list[Node], text: list[tuple[int, bool, str]]) -> tuple[list[str], list[str]]:
+    """For each element the nearest tag or word around it that speaks against it, or an empty string.
+
+    The second list leaves out elements around the whole page.
+    """
+    inside, share = [False] * len(nodes), [0] * len(nodes)
+    for i, (parent, tag, _) in enumerate(nodes):
+        within = parent >= 0 and inside[parent]
+        inside[i] = within or tag in CONTENT_TAGS
+        share[i] = int(inside[i] and not within)
+    if not any(share):
+        for node, link, piece in text:
+            if node >= 0 and not link:
+                share[node] += len(piece.strip())
+    for i in range(len(nodes) - 1, 0, -1):
+        share[nodes[i][0]] += share[i]
+    near, marked = [], []
+    for i, (parent, tag, names) in enumerate(nodes):
+        own = tag if tag in OTHER_TAGS else next((w for w in names if w in OTHER_WORDS), "")
+        near.append(own or (near[parent] if parent >= 0 else ""))
+        around = share[i] > AROUND * share[0]
+        marked.append(own if own and not around else marked[parent] if parent >= 0 else "")
+    return near, marked
+
+
 def evidence(nodes: list[Node], text: list[tuple[int, bool, str]]) -> list[list[str]]:
-    """What speaks for or against each element."""
+    """What speaks for or against each element by itself."""
     chars, linked = [0] * len(nodes), [0] * len(nodes)
     for node, link, piece in text:
         if node >= 0:
             chars[node] += len(piece)
             linked[node] += len(piece) * link
     out = []
-    for (parent, tag, names), n, in_links in zip(nodes, chars, linked):
+    for (_, tag, names), n, in_links in zip(nodes, chars, linked):
         own = ["tag:" + tag, *("name:" + w for w in names)]
-        if tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(names) or (parent >= 0 and OTHER in out[parent]):
-            own.append(OTHER)
-        elif tag in CONTENT_TAGS:
-            own.append(CONTENT)
         if n:
             own.append("links" if in_links * 2 > n else "long" if n > 80 else "short")
         out.append(own)
     return out
 
 
-def own_labels(nodes: list[Node]) -> list[bool] | None:
+def own_labels(nodes: list[Node], marked: list[str]) -> list[bool] | None:
     """Which elements are content, for a page with an article or main element; else None."""
     if not any(tag in CONTENT_TAGS for _, tag, _ in nodes):
         return None
     out = []
-    for parent, tag, names in nodes:
-        other = tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(names)
-        out.append(not other and (tag in CONTENT_TAGS or (parent >= 0 and out[parent])))
+    for (parent, tag, _), mark in zip(nodes, marked):
+        out.append(not mark and (tag in CONTENT_TAGS or (parent >= 0 and out[parent])))
     return out
 
 
@@ -135,19 +173,24 @@ class Model:
     """Potentials from counts; ``counts`` maps (feature or ``parent``, label or both labels) to a number."""
 
     def __init__(self, counts: dict[tuple[str, str], int]):
+        counts = Counter(counts)
+        counts.update({(CONTENT, "1"): BUILT_IN} | {("in:" + w, "0"): BUILT_IN for w in OTHER_TAGS | OTHER_WORDS})
         all_content, all_rest = counts.get(("all", "1"), 0) + 1, counts.get(("all", "0"), 0) + 1
         count = lambda f, label: counts.get((f, label), 0) + 0.5
         self.odds = {f: math.log(count(f, "1") / all_content) - math.log(count(f, "0") / all_rest)
-                     for f in {f for f, _ in counts} - {"all", "parent", OTHER, CONTENT}}
+                     for f in {f for f, _ in counts} - {"all", "parent"}}
         pair = {k: counts.get(("parent", k), 0) + s for k, s in {"00": 20, "01": 1, "10": 1, "11": 20}.items()}
+        for rare, usual in (("01", "00"), ("10", "11")):  # however many pages are alike, others may not be
+            pair[rare] = max(pair[rare], pair[usual] / 100)
         self.below = {k: n / (pair[k[0] + "0"] + pair[k[0] + "1"]) for k, n in pair.items()}
 
-    def marginals(self, nodes: list[Node], found: list[list[str]]) -> list[float]:
+    def marginals(self, nodes: list[Node], found: list[list[str]], marked: list[str]) -> list[float]:
         """For each element its odds to be content, given the whole page."""
         p00, p01, p10, p11 = (self.below[k] for k in ("00", "01", "10", "11"))
         clip = lambda x: min(max(x, 1e-100), 1e100)
-        odds = [math.exp(max(-MOST, min(MOST, sum(self.odds.get(f, 0.0) for f in own)))
-                         + CERTAIN * ((CONTENT in own) - (OTHER in own))) for own in found]
+        part = [self.odds["in:" + mark] if mark else self.odds[CONTENT] if tag in CONTENT_TAGS else 0.0
+                for (_, tag, _), mark in zip(nodes, marked)]
+        odds = [math.exp(max(-MOST, min(MOST, sum(self.odds.get(f, 0.0) for f in own))) + x) for own, x in zip(found, part)]
         up = [1.0] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):  # children stand after their parents
             up[i] = (p10 + p11 * odds[i]) / (p00 + p01 * odds[i])
@@ -160,7 +203,7 @@ class Model:
 
 def main_text(page: str, model: Model) -> str:
     nodes, text = parse(page)
-    odds = model.marginals(nodes, evidence(nodes, text))
+    odds = model.marginals(nodes, evidence(nodes, text), other_parts(nodes, text)[1])
     blocks, block = [], []
     for node, _, piece in [*text, (-1, False, "")]:
         if node < 0:
@@ -180,12 +223,14 @@ def train(pages: DataFrame, sample: int = SAMPLE) -> Model:
         for b in batches:
             for page in b.column("html").to_pylist():
                 nodes, text = parse(page)
-                labels = own_labels(nodes)
+                near, marked = other_parts(nodes, text)
+                labels = own_labels(nodes, marked)
                 if labels is None:
                     continue
-                for (parent, _, _), own, label in zip(nodes, evidence(nodes, text), labels):
-                    total.update((f, str(int(label))) for f in [*own, "all"])
-                    if parent >= 0 and CONTENT not in own:  # the main part begins by its own evidence
+                for (parent, tag, _), own, around, mark, label in zip(nodes, evidence(nodes, text), near, marked, labels):
+                    begins = tag in CONTENT_TAGS and not mark
+                    total.update((f, str(int(label))) for f in [*own, "all", *["in:" + around] * bool(around), *[CONTENT] * begins])
+                    if parent >= 0 and not begins:  # the main part begins by its own evidence
                         total[("parent", f"{int(labels[parent])}{int(label)}")] += 1
         yield pa.RecordBatch.from_pydict({"feature": [f for f, _ in total], "label": [x for _, x in total],
                                           "n": list(total.values())}, pa.schema(
