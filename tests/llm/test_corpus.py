@@ -232,6 +232,16 @@ def test_rules_by_longest_and_subdomain(spark):
                    8: ("other.net", "", None, "allow")}
 
 
+def test_rules_learned_from_words_of_hosts(spark):
+    rules = (("com", "/", "allow"), ("casino-one.com", "/", "block"), ("big-casino.com", "/", "block"), ("net", "/es/", "block"))
+    hosts = ["casino-one.com", "www.big-casino.com", *(f"clean{c}.com" for c in "abcdef"), "good.net", "fine.net"]
+    urls = [f"http://{h}/{'es' if h.endswith('net') else 'en'}/{i}" for h in hosts for i in range(5)]
+    open_urls = ["http://casino-two.org/en/1", "http://my.casino.net/de/", "http://good.net/en/1", "http://one.org/", "http://big.org/es/"]
+    frame = spark.createDataFrame(list(enumerate([*open_urls, *urls])), "page_id long, url string")
+    got = {r.page_id: (r.verdict, r.tokens_met) for r in url_rules.judge(frame, rules).collect()}
+    assert [got[i] for i in range(5)] == [("block", "word:casino")] * 2 + [("allow", None)] * 3
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
 <article><h1>One &amp;  two</h1><p>First <b>bold</b><br>line<p>Second<div class="comments"><p>Nice!</p></div></article>
 <aside>Ad</aside><form>Name</form><footer>&copy; 1</footer></body></html>"""
