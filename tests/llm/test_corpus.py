@@ -199,6 +199,17 @@ def test_equal_texts_have_equal_fingerprints(spark, texts):
     assert near == {8: 1, 9: 1, 10: 2, 14: 5}
 
 
+def test_near_copies_that_are_just_near_enough(spark):
+    rnd = random.Random(14)
+    docs = []
+    for _ in range(12):
+        base = prose(rnd, 184).split()
+        docs += [" ".join(base), " ".join("other" if i in (20, 60, 100, 140) else w for i, w in enumerate(base))]
+    assert all(len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) == 0.8 for a, b in zip(docs[::2], docs[1::2]))
+    near = {r.doc_id: r.copy_of for r in fingerprints.near_copies(table(spark, docs)).collect()}
+    assert near == {i: i - 1 for i in range(2, 25, 2)}
+
+
 def test_classifier_on_held_out_texts(spark):
     rnd = random.Random(12)
     rude = ["grumbo", "grumbi", "grumba"]  # invented insults

@@ -1,4 +1,4 @@
-"""MinHash fingerprints of whole texts, and near copies found by them.
+"""MinHash fingerprints of whole texts, and near copies among them.
 
 A fingerprint has the smallest value of a text's five-word shingles under 128
 universal hash functions, each folded to 16 bits, as a string of 512 hex
@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import pieces
+from tidemark.llm.jaccard import link_rows
 from tidemark.llm.words import shingle_hashes
 
 PERMUTATIONS = 128
-BAND = 4
-SIMILARITY = 0.8
 _BLOCK = 1 << 15
 
 _draw = np.random.default_rng(23)
@@ -72,19 +71,12 @@ def likeness(a: str, b: str) -> Column:
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.size(same) / PERMUTATIONS)
 
 
-def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, copy_of``: documents much like the smallest doc_id that shares a band of the fingerprint.
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, row, copy_of``: documents with a near copy of smaller id, and the smallest id of their group.
 
-    Each document is compared with one other for each band, so a group of
-    copies of any size costs as many comparisons as it has documents.
+    Candidates share a band of MinHash values or a rare shingle, and are
+    compared on their whole sets of shingles, so no pair is lost (see
+    ``jaccard``). ``row`` is the hash of id and text.
     """
-    prints = fingerprint(docs.select("doc_id", "text"), {"text": "print"}).where(F.col("print").rlike("[^0]"))
-    width = 4 * BAND
-    at = F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND - 1))
-    bands = prints.select("doc_id", "print", F.explode(F.transform(
-        at, lambda i: F.xxhash64(i, F.substring("print", i * width + 1, F.lit(width))))).alias("band"))
-    least = bands.groupBy("band").agg(F.min(F.struct("doc_id", "print")).alias("first"))
-    return (bands.join(least, "band").where("doc_id > first.doc_id")
-            .select("doc_id", "print", F.col("first.doc_id").alias("copy_of"), F.col("first.print").alias("other"))
-            .distinct().where(likeness("print", "other") >= similarity)
-            .groupBy("doc_id").agg(F.min("copy_of").alias("copy_of")))
+    return (link_rows(docs).where("row != first").select("doc_id", "row", F.col("component_id").alias("copy_of"))
+            .dropDuplicates(["doc_id", "row"]))
