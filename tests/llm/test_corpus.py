@@ -135,6 +135,16 @@ def test_leaks_match_exact_containment(spark, texts):
     assert kept == set(range(1, len(docs) + 1)) - {d for d, _ in want}
 
 
+def test_small_items_are_always_found(spark):
+    rnd = random.Random(15)
+    items = [prose(rnd, 12 if i % 5 == 0 else 5) for i in range(80)]
+    docs = table(spark, [prose(rnd, 100) + " " + x + " " + prose(rnd, 100) for x in items])
+    for size in (5, 12):  # only the smallest ones, then all
+        rows = [(i + 1, x) for i, x in enumerate(items) if len(x.split()) <= size]
+        found = decontaminate.find_leaks(docs, spark.createDataFrame(rows, "item_id long, text string")).collect()
+        assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(i, i, 1.0) for i, _ in rows]
+
+
 def test_lines_that_came_before_go(spark):
     rnd = random.Random(9)
     a, b = prose(rnd, 30), prose(rnd, 30)

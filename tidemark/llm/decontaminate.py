@@ -4,8 +4,9 @@ An item of thirty words is lost in the MinHash signature of a document of ten
 thousand. So items are put in size classes, and for each class documents are
 searched in overlapping windows one and a half times as long as the largest
 item of the class: an item inside a document is then inside one window, and
-alike enough for some of their 32 MinHash values to agree. What those windows
-and the items really share is then counted exactly, shingle by shingle.
+alike enough for some of their 32 MinHash values to agree. Items of fewer than
+``FEW`` shingles are too small for that; theirs are looked up one by one. What
+documents and items really share is then counted exactly, shingle by shingle.
 
 A document leaks an item when it holds at least 80 % of the item's distinct
 five-word shingles. Windows miss an item with a chance of at most one in 10,000
@@ -32,6 +33,7 @@ from tidemark.llm.words import distinct_per_text, shingle_hashes
 CONTAINMENT = 0.8
 PERMUTATIONS = 32
 SMALLEST = 16
+FEW = 8
 
 _draw = np.random.default_rng(7)
 _MULTIPLY = _draw.integers(0, 2**31, PERMUTATIONS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -39,8 +41,11 @@ _ADD = _draw.integers(0, 2**32, PERMUTATIONS, np.uint32)
 
 
 def size_class(shingles: np.ndarray) -> np.ndarray:
-    """Class 0 has items of up to ``SMALLEST`` distinct shingles, each next one of up to twice as many."""
-    return np.ceil(np.log2(np.maximum(shingles, SMALLEST) / SMALLEST)).astype(np.int64)
+    """Class 0 has items of up to ``SMALLEST`` distinct shingles, each next one of up to twice as many.
+
+    Those with fewer than ``FEW`` are class -1, which isn't searched by windows.
+    """
+    return np.where(shingles < FEW, -1, np.ceil(np.log2(np.maximum(shingles, SMALLEST) / SMALLEST))).astype(np.int64)
 
 
 def _keys(values: np.ndarray, permutation: int, level: int) -> np.ndarray:
@@ -77,13 +82,20 @@ def _halved(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return left, np.minimum(left + 1, np.repeat(start + blocks - 1, fewer)), fewer
 
 
-def _window_search(keys, shared, classes: int):
-    """Shingles that items may have too, from the windows whose signatures agree with some item's."""
+def _search(keys, shared, small, classes: int):
+    """Shingles that items may have too: all those of small items, and for others those in windows like some item."""
     def search(batches):
         for b in pieces(batches, "text", 1 << 20):
             hashes, first = shingle_hashes(b.column("text"))
             if not len(hashes):
                 continue
+            hit = np.flatnonzero(bitmap.maybe_in(small.value, hashes))
+            of = pa.array(np.searchsorted(first, hit, "right") - 1)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": b.column("doc_id").take(of), "text_hash": b.column("text_hash").take(of),
+                "class": np.full(len(of), -1, np.int64), "shingle": hashes[hit].view(np.int64)})
+            if not classes:
+                continue
             # the smallest blocks, eight shingles each, as columns; a document's last one repeats its last shingle
             n = np.diff(first)
             blocks = (n + 7) // 8
@@ -129,11 +141,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     shingles = stored(items.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).mapInArrow(
         _item_shingles, f"item_id {item_kind}, item long, class long, n_shingles long, shingle long").distinct(),
         "benchmark-shingles")
-    classes = (shingles.agg(F.max("class")).first()[0] or 0) + 1
-    sets = shingles.groupBy("item", "class").agg(F.collect_set("shingle").alias("shingles"))
+    largest = shingles.agg(F.max("class")).first()[0]
+    classes = 0 if largest is None else largest + 1
+    windowed = shingles.where("class >= 0")
+    sets = windowed.groupBy("item", "class").agg(F.collect_set("shingle").alias("shingles"))
     keys = bitmap.build(sets.select("class", "shingles").mapInArrow(_item_keys, "key long"), "key")
+    shared, small = bitmap.build(windowed, "shingle"), bitmap.build(shingles.where("class < 0"), "shingle")
     found = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-             .mapInArrow(_window_search(keys, bitmap.build(shingles, "shingle"), classes),
+             .mapInArrow(_search(keys, shared, small, classes),
                          f"doc_id {doc_kind}, text_hash long, class long, shingle long"))
     own = ["doc_id", "text_hash", "item_id", "item", "n_shingles"]
     return (found.distinct().join(shingles, ["class", "shingle"]).groupBy(*own).count()
