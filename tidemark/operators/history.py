@@ -48,6 +48,19 @@ def insert_feed(table: DataFrame, batch_col: str = "_batch") -> DataFrame:
             .withColumn("_commit_version", F.col(batch_col).cast("bigint")))
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What tells two states of a table apart: each row that only one has, with ``change`` 'removed' or 'added'.
+
+    Rows are compared on all columns, NULL equal to NULL, and repeated rows
+    count as often as they occur. One shuffle for both directions.
+    """
+    columns = after.columns
+    both = before.select(*columns, F.lit(-1).alias("_n")).unionByName(after.select(*columns, F.lit(1).alias("_n")))
+    net = both.groupBy(*columns).agg(F.sum("_n").cast("int").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed")
+    return net.select(F.explode(F.array_repeat(change, F.abs("_n"))).alias("change"), *columns)
+
+
 def changes_between(changes: DataFrame, start: int, end: int | None = None) -> DataFrame:
     """Change rows with ``start <= _commit_version <= end`` (end None: to the latest).
 
