@@ -6,8 +6,8 @@ of the ranges' word counts show in which range the source's budget ends, and
 only those ranges are sorted to find the document where it does. A budget
 larger than the source takes the whole source once or more, then a part.
 
-What each source takes is one small row, so the decision for a document needs
-no shuffle of texts.
+What each source takes is one small row, sent to all tasks unless there are very
+many sources, so the decision for a document needs no shuffle of texts.
 
 Defined results: a null text has size 0, a null source is a source of its own
 (last in order), repeated rows share a place and split what is left at the
@@ -26,6 +26,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_EPOCHS = 2
 RANGES = 4096
+#: Up to so many sources their plan (some 100 bytes each) is sent to all tasks, so that no text is moved.
+SENT_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -75,10 +77,11 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(source_weights(totals, weights), share, max_epochs)
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    words = F.round("target").cast("long")  # once, or whole passes and the rest may not add up to it
     targets = stored(
-        targets.withColumn("epochs", whole.cast("long"))
-        .withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size")), "mix-targets")
+        targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.expr("cast(round(target) as long) div source_size"))
+                           .otherwise(0).cast("long"))
+        .withColumn("rest", words - F.col("epochs") * F.col("source_size")), "mix-targets")
 
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     ranged = sizes.select("source", "size", "place", F.floor(F.col("place") * RANGES).alias("range"))
@@ -95,10 +98,11 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
             .where("before <= rest and rest < before + words")
             .select("source", F.col("place").alias("cut_place"),
                     F.expr("(rest - before) div copies").alias("cut_words")))
-    return (targets.join(cuts, same(targets, cuts), "left").drop(cuts["source"])
-            .select("source", "source_size", "weight", "target", "epochs",
-                    F.coalesce("cut_place", F.lit(0.0)).alias("cut_place"),
-                    F.coalesce("cut_words", F.lit(0)).alias("cut_words")))
+    plan = stored(targets.join(cuts, same(targets, cuts), "left").drop(cuts["source"])
+                  .select("source", "source_size", "weight", "target", "epochs",
+                          F.coalesce("cut_place", F.lit(0.0)).alias("cut_place"),
+                          F.coalesce("cut_words", F.lit(0)).alias("cut_words")), "mix-plan")
+    return F.broadcast(plan) if plan.count() <= SENT_SOURCES else plan
 
 
 def part_taken() -> Column:
