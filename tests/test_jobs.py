@@ -154,27 +154,3 @@ def test_customer_history_with_landing_equals_stored_load(spark, data_root, work
                                  jobs.all_rows(spark, d, "customer"), per_commit=None)
     assert rows_of(merged) == rows_of(stored.read())
     assert merged.agg(F.max("_batch")).first()[0] == 12
-
-
-@pytest.mark.parametrize("entity", ["customer", "claim"])
-def test_corrections_that_arrive_after_their_batch_was_committed(spark, data_root, workdir, entity):
-    rows = jobs.with_line_no(Layers(spark, f"{data_root}/sf0.001").rows(entity))
-    load = jobs.load_claims if entity == "claim" else (lambda s, root, r: jobs.load_dimension(s, root, entity, r))
-    key = "claimid" if entity == "claim" else "customerid"
-    value = "description" if entity == "claim" else "address"
-    # made-up correction files: other values for keys of three committed batches, and a key not seen before
-    fixes = (rows.where(f"batch_no in (1, 4, 7) and {key} % 5 = 0").withColumn(value, F.lit("corrected"))
-             .withColumn("received_at", F.expr("received_at + interval 20 days")))
-    fixes = fixes.unionByName(fixes.orderBy(key, "batch_no", "received_at", value).limit(1).withColumn(key, F.lit(-5).cast("long")))
-    early = rows.where("batch_no <= 8")
-    before = rows_of(load(spark, f"{workdir}/late", early).read())
-    late = load(spark, f"{workdir}/late", early.unionByName(fixes))
-    once = load(spark, f"{workdir}/once", early.unionByName(fixes))
-    assert rows_of(late.read()) == rows_of(once.read()) != before
-    # newer batches follow as usual, and nothing is applied twice
-    late = load(spark, f"{workdir}/late", rows.unionByName(fixes))
-    once = load(spark, f"{workdir}/all", rows.unionByName(fixes))
-    assert rows_of(late.read()) == rows_of(once.read())
-    assert len(late.log.revisions()) == 1
-    if entity == "customer":
-        assert rows_of(late.read_changes()) == rows_of(once.read_changes())

@@ -1,5 +1,6 @@
 """Sources and sinks: Spark's CSV reader on landing files, empty typed tables, SQL views."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,19 +14,24 @@ def local(p):
     return "/" + p[len("file:"):].lstrip("/") if p.startswith("file:") else p
 
 
-def test_read_csv_binds_by_position_and_nulls_bad_values(spark, workdir):
-    folder = local(f"{workdir}/claims_csv")
+def test_read_csv_follows_the_rules_of_landing_lines(spark, workdir):
+    folder = local(f"{workdir}/delivered/incoming/claim/batch_013")
     os.makedirs(folder)
-    # Made-up claim file: a lower-case header, an unquoted comma (extra token), a bad amount.
-    with open(f"{folder}/claim_1.csv", "w") as f:
-        f.write("claimid,policyid,claimamount,claimdate,description\n"
-                "1,10,12.5,2024-01-31,Hail\n"
-                "2,20,n/a,2024-02-01,Water, leak\n"
-                "3,,7,2024-02-02,\"Quoted, comma\"\n")
-    got = {r.claimid: tuple(r) for r in read_csv(spark, folder, "claim").collect()}
-    assert got[1][2] == 12.5 and got[1][4] == "Hail"
-    assert got[2][2] is None and got[2][4] == "Water"
-    assert got[3][1] is None and got[3][4] == "Quoted, comma"
+    # Made-up claim files: unquoted and quoted commas, doubled quotes, and values that aren't valid for their type.
+    lines = ["claimid,policyid,claimamount,claimdate,description",
+             "1,10,12.5,2024-01-31,Hail", "2,20,n/a,2024-02-01,Water, leak", "3,,7,2024-02-02,\"Quoted, comma\"\r", "",
+             '4,1,1e3,2024-1-5,"He said ""hi"", then left"', '5,1,2,2024-02-30,"open quote', "6,1,+3.50,2024-02-29, " + "x" * 50_000]
+    for name in ("a", "b"):
+        with open(f"{folder}/{name}.csv", "w", newline="") as f:
+            f.write("\n".join(lines if name == "a" else ["\ufeffClaimID", "7"]) + "\n")
+    rows = sorted(read_csv(spark, f"{workdir}/delivered", "claim").collect())
+    day = dt.date.fromisoformat
+    assert [tuple(r)[:5] for r in rows] == [
+        (1, 10, 12.5, day("2024-01-31"), "Hail"), (2, 20, None, day("2024-02-01"), "Water"),
+        (3, None, 7.0, day("2024-02-02"), "Quoted, comma"), (4, 1, None, None, 'He said "hi", then left'),
+        (5, 1, 2.0, None, '"open quote'), (6, 1, 3.5, day("2024-02-29"), " " + "x" * 50_000), (7, None, None, None, None)]
+    assert {r.batch_no for r in rows} == {13}
+    assert [r.line_no for r in rows[:6]] == sorted(r.line_no for r in rows[:6])
 
 
 def test_create_table_is_typed_and_refuses_existing(spark, workdir):

@@ -7,22 +7,19 @@ the retry. Every step reads the previous committed state from storage, so
 lineage never grows across batches and a lost executor only recomputes the
 current step.
 
-A file that corrects a batch may arrive after that batch was committed. Each
-load keeps the latest arrival it has consumed of every batch; rows of committed
-batches that arrived later are applied first, and only their keys are rebuilt.
+Corrections that arrive after their batch was committed are left to
+``tidemark.plans.warehouse``, which keeps all arrivals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.facts import first_arrivals, insert_new
-from tidemark.operators.history import scd2_change_feed
 from tidemark.operators.latest import first_per_key
 from tidemark.operators.scd2 import scd2_catch_up, scd2_history, scd2_merge
 from tidemark.plans.insurance import (
@@ -31,7 +28,7 @@ from tidemark.plans.insurance import (
 from tidemark.plans.pipeline import Run
 from tidemark.sources.batches import read_raw
 from tidemark.sources.landing import parse_entity
-from tidemark.sources.store import AppendOnlyTable, VersionedTable, is_missing, write_table
+from tidemark.sources.store import AppendOnlyTable, VersionedTable, write_table
 
 ARRIVAL = ("received_at", "line_no")
 
@@ -59,58 +56,12 @@ def _metrics(statuses: DataFrame, rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("keys_in"),
         F.count(F.when(F.col("_status") == "new", 1)).alias("new_keys"),
         F.count(F.when(F.col("_status") == "changed", 1)).alias("changed_keys"))
-    read = _arrived(rows)
+    read = rows.groupBy("batch_no").agg(F.count(F.lit(1)).alias("rows_in"))
     return (read.join(counts, ["batch_no"])
             .select(F.col("batch_no").cast("int").alias("batch_no"), "rows_in", "keys_in", "new_keys",
                     "changed_keys",
                     (F.col("keys_in") - F.col("new_keys") - F.col("changed_keys")).alias("unchanged_keys"),
-                    "last_received", F.col("batch_no").cast("bigint").alias("_commit_version")))
-
-
-def _arrived(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("batch_no").agg(
-        F.count(F.lit(1)).alias("rows_in"), F.max("received_at").cast("timestamp_ntz").alias("last_received"))
-
-
-def _consumed(spark: SparkSession, root: str, last: int) -> dict[int, dict]:
-    """The merge counts of each committed batch (one row a batch), with its latest consumed arrival."""
-    try:
-        rows = spark.read.schema(_metrics_schema()).parquet(f"{root}/_metrics").where(F.col("batch_no") <= last).collect()
-    except AnalysisException as e:
-        if not is_missing(e):
-            raise
-        rows = []
-    return {r.batch_no: r.asDict() for r in rows if r.last_received is not None}
-
-
-def _late_rows(rows: DataFrame, consumed: dict[int, dict], last: int) -> DataFrame:
-    """Rows of committed batches that no load has consumed yet."""
-    late = ~F.col("batch_no").isin(list(consumed))
-    for batch, counts in consumed.items():
-        late = late | ((F.col("batch_no") == batch) & (F.col("received_at") > F.lit(str(counts["last_received"])).cast("timestamp_ntz")))
-    return rows.where((F.col("batch_no") <= last) & late)
-
-
-def _apply_late(spark: SparkSession, root: str, rows: DataFrame, last: int, apply: Callable[[DataFrame], None]) -> None:
-    """Give late rows to ``apply``, then record them as consumed.
-
-    A run that stops in between applies them again, with the same result.
-    """
-    consumed = _consumed(spark, root, last)
-    if not consumed:
-        return
-    late = _late_rows(rows, consumed, last)
-    arrived = _arrived(late).collect()  # one row for each corrected batch
-    if not arrived:
-        return
-    apply(late)
-    none = {"keys_in": 0, "new_keys": 0, "changed_keys": 0, "unchanged_keys": 0, "rows_in": 0}
-    notes = []
-    for r in arrived:
-        known = consumed.get(r.batch_no, none)
-        notes.append({**known, "batch_no": r.batch_no, "_commit_version": r.batch_no,
-                      "rows_in": known["rows_in"] + r.rows_in, "last_received": r.last_received})
-    _store_metrics(spark, [tuple(n[c] for c in _metrics_schema().fieldNames()) for n in notes], root)
+                    F.col("batch_no").cast("bigint").alias("_commit_version")))
 
 
 def _chunks(pending: list[int], max_batches: int | None, per_commit: int | None) -> list[list[int]]:
@@ -128,27 +79,11 @@ def load_dimension(spark: SparkSession, root: str, entity: str, rows: DataFrame,
     order by ``scd2_catch_up``, ``per_commit`` at a time (default: all in one
     pass), each group written as one new snapshot with the change rows and
     merge counts of every batch in it, then committed. ``max_batches``
-    bounds the batches applied in this run. Late corrections of committed
-    batches come first: the history of their keys is built anew from ``rows``,
-    which must therefore still hold the committed batches.
+    bounds the batches applied in this run.
     """
     spec = SPECS[entity]
     table = VersionedTable(spark, root, stored_schema(entity))
     rows = with_line_no(rows)
-    last = table.last_version()
-
-    def rebuild(late: DataFrame) -> None:
-        keys = list(spec.keys)
-        touched = late.select(*keys).distinct()
-        history = scd2_history(rows.where(F.col("batch_no") <= last).join(touched, keys, "left_semi"), spec,
-                               arrival=ARRIVAL, null_safe=null_safe)
-        changes = table.read_changes()
-        table.revise(
-            table.read().join(touched, keys, "left_anti").unionByName(history.select(*spec.stored)),
-            changes.join(touched, keys, "left_anti").select(*changes.columns)
-            .unionByName(scd2_change_feed(history, spec.stored, spec.flag).where(F.col("_commit_version") <= last)))
-
-    _apply_late(spark, root, rows, last, rebuild)
     if max_batches is None and per_commit is None:
         chunks = [None]  # everything pending, in one pass; the batches come from the counts
     else:
@@ -180,7 +115,7 @@ def _store_metrics(spark: SparkSession, counts: list, root: str) -> None:
 def _metrics_schema() -> T.StructType:
     return T.StructType.fromDDL(
         "batch_no INT, rows_in BIGINT, keys_in BIGINT, new_keys BIGINT, changed_keys BIGINT, "
-        "unchanged_keys BIGINT, last_received TIMESTAMP_NTZ, _commit_version BIGINT")
+        "unchanged_keys BIGINT, _commit_version BIGINT")
 
 
 def load_claims(spark: SparkSession, root: str, rows: DataFrame, max_batches: int | None = None,
@@ -190,19 +125,10 @@ def load_claims(spark: SparkSession, root: str, rows: DataFrame, max_batches: in
     Within the pending batches each claim's first arrival wins (smallest
     batch, then latest arrival); claims already stored are skipped by an
     anti join, and only the new rows are written, each to its batch's
-    partition. Stored claims are never rewritten; a late correction of the
-    batch that a claim came with, or of an earlier one, is stored beside them.
+    partition. Stored claims are never rewritten.
     """
-    table = AppendOnlyTable(spark, root, stored_schema("claim"), keys=CLAIM_KEY)
+    table = AppendOnlyTable(spark, root, stored_schema("claim"))
     rows = with_line_no(rows)
-
-    def correct(late: DataFrame) -> None:
-        first = first_arrivals(late, CLAIM_KEY, arrival=ARRIVAL).select(
-            *CLAIM_COLUMNS, F.col("batch_no").cast("int").alias("_batch"))
-        newer = table.read().select(*CLAIM_KEY, F.col("_batch").alias("_stored"))
-        table.revise(first.join(newer, list(CLAIM_KEY), "left").where("_stored is null or _batch <= _stored"))
-
-    _apply_late(spark, root, rows, table.last_version(), correct)
     for chunk in _chunks(_batches(rows, table.last_version()), max_batches, per_commit):
         batch_rows = rows.where(F.col("batch_no").isin(chunk))
         first = first_arrivals(batch_rows, CLAIM_KEY, arrival=ARRIVAL)

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tidemark.operators.latest import first_per_key
-
-LOG_SCHEMA = "version INT, snapshot BOOLEAN, revision INT"
+LOG_SCHEMA = "version INT, snapshot BOOLEAN"
 
 
 def _norm(path: str) -> str:
@@ -72,16 +70,15 @@ class CommitLog:
 
     One Parquet file per commit, appended; a commit may cover several
     versions (a catch-up of pending batches), of which ``snapshot`` marks
-    the one whose full state was written. A ``revision`` above 0 marks a later
-    correction of versions that were complete before. The log is read once and
-    then kept current by this object's own commits (one writer per table).
+    the one whose full state was written. The log is read once and then kept
+    current by this object's own commits (one writer per table).
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._known: list[tuple[int, bool, int]] | None = None
+        self._known: list[tuple[int, bool]] | None = None
 
-    def _rows(self) -> list[tuple[int, bool, int]]:
+    def _rows(self) -> list[tuple[int, bool]]:
         if self._known is None:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
@@ -89,26 +86,22 @@ class CommitLog:
                 if not is_missing(e):
                     raise
                 rows = []
-            self._known = [(r.version, bool(r.snapshot), r.revision or 0) for r in rows]
+            self._known = [(r.version, bool(r.snapshot)) for r in rows]
         return self._known
 
     def versions(self) -> list[int]:
-        return sorted({v for v, _, _ in self._rows()})
+        return sorted({v for v, _ in self._rows()})
 
     def snapshots(self) -> list[int]:
-        return sorted({v for v, snap, _ in self._rows() if snap})
-
-    def revisions(self, version: int | None = None) -> list[int]:
-        """Committed corrections, of one ``version`` or of the table."""
-        return sorted(r for v, _, r in self._rows() if r and version in (None, v))
+        return sorted({v for v, snap in self._rows() if snap})
 
     def last(self) -> int:
         v = self.versions()
         return v[-1] if v else 0
 
-    def commit(self, versions, snapshot: int | None = None, revision: int = 0) -> None:
+    def commit(self, versions, snapshot: int | None = None) -> None:
         vs = [versions] if isinstance(versions, int) else list(versions)
-        rows = [(v, v == snapshot, revision) for v in vs]
+        rows = [(v, v == snapshot) for v in vs]
         (self.spark.createDataFrame(rows, LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path))
         self._rows().extend(rows)
@@ -120,8 +113,7 @@ class VersionedTable:
     Layout under ``root``: ``v=<n>/`` snapshots, ``_changes/`` partitioned by
     ``_commit_version``, ``_log/`` the commit log. The newest committed
     snapshot is the table; older ones stay readable until removed by the
-    owner. A correction of the newest version writes ``v=<n>-r<k>/`` and
-    ``_changes-r<k>/``, which are read in place of the earlier ones.
+    owner.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema):
@@ -129,15 +121,11 @@ class VersionedTable:
         self.log = CommitLog(spark, f"{self.root}/_log")
 
     def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/v={version}" + self._suffix(self.log.revisions(version))
-
-    @staticmethod
-    def _suffix(revisions: list[int]) -> str:
-        return f"-r{revisions[-1]}" if revisions else ""
+        return f"{self.root}/v={version}"
 
     @property
     def changes_path(self) -> str:
-        return f"{self.root}/_changes" + self._suffix(self.log.revisions())
+        return f"{self.root}/_changes"
 
     def last_version(self) -> int:
         return self.log.last()
@@ -199,30 +187,17 @@ class VersionedTable:
         self.log.commit(covers, snapshot=version)
         return stored
 
-    def revise(self, table: DataFrame, changes: DataFrame) -> None:
-        """Put ``table`` and all its change rows in the place of the newest version.
-
-        Snapshots of earlier versions keep what was known when they were committed.
-        """
-        last, revision = self.last_version(), len(self.log.revisions()) + 1
-        write_table(table.select(*self.schema.fieldNames()), f"{self.root}/v={last}-r{revision}")
-        write_table(changes, f"{self.root}/_changes-r{revision}", partition_by=["_commit_version"])
-        self.log.commit(last, snapshot=last, revision=revision)
-
 
 class AppendOnlyTable:
     """An insert-only table: one partition per committed version, never rewritten.
 
     A version's rows are written to their own partition (dynamic overwrite,
     so a retry replaces only that partition) and then logged; readers see
-    committed partitions only. Corrections are kept apart in ``fixes/``; for
-    readers, a key's newest correction stands in place of its row.
+    committed partitions only.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema, part_col: str = "_batch",
-                 keys: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, schema, part_col: str = "_batch"):
         self.spark, self.root, self.schema, self.part_col = spark, root.rstrip("/"), schema, part_col
-        self.keys = list(keys)
         self.log = CommitLog(spark, f"{self.root}/_log")
 
     @property
@@ -237,23 +212,7 @@ class AppendOnlyTable:
         if not committed:
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.data_path)
-        df = df.where(F.col(self.part_col).isin(committed)).select(*self.schema.fieldNames())
-        revisions = self.log.revisions()
-        if not revisions:
-            return df
-        if not self.keys:
-            raise ValueError(f"{self.root} has corrections; its keys are needed to read it")
-        schema = T.StructType([*self.schema.fields, T.StructField("_revision", T.IntegerType())])
-        fixes = self.spark.read.schema(schema).parquet(f"{self.root}/fixes").where(F.col("_revision").isin(revisions))
-        fixes = first_per_key(fixes, self.keys, [F.col("_revision").desc()]).select(*df.columns)
-        return df.join(fixes.select(*self.keys), self.keys, "left_anti").select(*df.columns).unionByName(fixes)
-
-    def revise(self, rows: DataFrame) -> None:
-        """Let ``rows`` (one for each key) stand in place of the stored rows with their keys."""
-        revision = len(self.log.revisions()) + 1
-        append_versions(rows.select(*self.schema.fieldNames(), F.lit(revision).alias("_revision")),
-                        f"{self.root}/fixes", "_revision")
-        self.log.commit(self.last_version(), revision=revision)
+        return df.where(F.col(self.part_col).isin(committed)).select(*self.schema.fieldNames())
 
     def commit(self, versions, rows: DataFrame) -> None:
         """Append ``rows`` (their partitions) and record ``versions`` as committed."""
@@ -271,9 +230,11 @@ def create_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Create an empty table with ``schema`` at ``path`` (refused when data exists there)."""
     try:
         existing = spark.read.parquet(path)
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
+    else:
         raise ValueError(f"{path} already holds a table with columns {existing.columns}")
-    except AnalysisException:
-        pass
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
