@@ -61,6 +61,23 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return net.select(F.explode(F.array_repeat(change, F.abs("_n"))).alias("change"), *columns)
 
 
+def keyed_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Net changes between two states of a table with one row for each key, which is never NULL.
+
+    A key that only one state has gives an 'insert' or a 'delete'; one whose
+    row differs in any column (NULL equal to NULL) gives both images of it.
+    """
+    columns = after.columns
+    sides = before.select(*columns, F.lit(False).alias("_new")).unionByName(after.select(*columns, F.lit(True).alias("_new")))
+    by_key = Window.partitionBy(*keys)
+    values = F.struct(*[c for c in columns if c not in keys])
+    seen = sides.select("*", F.count("*").over(by_key).alias("_n"), F.min(F.xxhash64(values)).over(by_key).alias("_low"),
+                        F.max(F.xxhash64(values)).over(by_key).alias("_high"))
+    change = (F.when(F.col("_n") == 1, F.when(F.col("_new"), "insert").otherwise("delete"))
+              .when(F.col("_new"), "update_postimage").otherwise("update_preimage"))
+    return seen.where("_n = 1 or _low != _high").select(*columns, change.alias("_change_type"))
+
+
 def changes_between(changes: DataFrame, start: int, end: int | None = None) -> DataFrame:
     """Change rows with ``start <= _commit_version <= end`` (end None: to the latest).
 

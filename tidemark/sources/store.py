@@ -61,8 +61,8 @@ def append_versions(df: DataFrame, path: str, version_col: str = "_commit_versio
 
 
 def is_missing(error: AnalysisException) -> bool:
-    """True when a read failed because nothing is stored at its path yet."""
-    return error.getCondition() == "PATH_NOT_FOUND"
+    """True when a read failed because nothing is stored at its path yet, not even one empty file."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class CommitLog:
