@@ -7,10 +7,10 @@ from pyspark.sql import types as T
 from tidemark.operators.facts import delete_where, first_arrivals, insert_new, last_arrivals, update_where, upsert
 from tidemark.operators.history import (
     as_of_from_changes, changes_between, insert_feed, restore_changes, scd2_as_of, scd2_change_feed)
-from tidemark.operators.schema import SchemaConflict, align, check_required, evolve
+from tidemark.operators.schema import SchemaConflict, align, change_type, check_required, evolve
 from tidemark.operators.scd2 import Scd2Spec, scd2_history
 from tidemark.plans.audit import changes_of, restore
-from tidemark.plans.maintenance import delete_unpaid_claims, standardise_regions
+from tidemark.plans.maintenance import append_batch, delete_unpaid_claims, standardise_regions
 from tidemark.sources.store import VersionedTable
 
 import datetime as dt
@@ -126,3 +126,22 @@ def test_updates_deletes_and_restores_are_committed_versions(spark, workdir):
     claims.commit(1, amounts, insert_feed(amounts))
     assert rows(delete_unpaid_claims(claims)) == [(2, None), (3, 2.0)]
     assert [(r.claimid, r._change_type) for r in changes_of(claims, 2).collect()] == [(1, "delete")]
+
+
+def test_a_wider_batch_widens_the_table_and_narrowing_is_refused(spark, workdir):
+    ddl = "id {}, amount double, batch_no int"
+    rows = lambda kind, *values: spark.createDataFrame([*values], ddl.format(kind))
+    path, schema = f"{workdir}/claims", T.StructType.fromDDL(ddl.format("int"))
+    schema = append_batch(path, schema, rows("int", (1, 0.5, 1), (None, None, 1)))
+    schema = append_batch(path, schema, rows("long", (5_000_000_000, 1.0, 2), (5_000_000_000, 1.0, 2)))
+    schema = append_batch(path, schema, rows("int", (3, 2.0, 3)))
+    assert schema["id"].dataType == T.LongType()
+    for wrong in ("double", "string"):
+        with pytest.raises(SchemaConflict):
+            append_batch(path, schema, rows("int", (4, 4.0, 4)).withColumn("id", F.col("id").cast(wrong)))
+    for column, kind in (("id", T.IntegerType()), ("amount", T.LongType()), ("id", T.StringType())):
+        with pytest.raises(SchemaConflict):
+            change_type(schema, column, kind)
+    got = spark.read.schema(schema).parquet(path).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(1, 0.5, 1), (None, None, 1), (5_000_000_000, 1.0, 2), (5_000_000_000, 1.0, 2), (3, 2.0, 3)], key=str)

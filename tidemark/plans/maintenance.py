@@ -131,6 +131,19 @@ def evolve_schema(spark: SparkSession, data_dir: str, added: dict[str, int] = CL
     return align(spark.read.schema(schema).parquet(path), schema)
 
 
+def append_batch(path: str, schema: T.StructType, batch: DataFrame, part_col: str = "batch_no") -> T.StructType:
+    """Append one batch to the table at ``path``, and return the schema that the table has then.
+
+    Wider types and new columns of the batch change the table's schema, not its
+    stored files, which are read with the new one. A batch that doesn't fit is
+    refused before anything is written.
+    """
+    schema = evolve(schema, batch.schema)
+    (align(batch, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(path))
+    return schema
+
+
 def conform_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw customer batch rows conformed to the stored customer table's columns and types."""
     rows = conform("customer", read_raw(spark, data_dir, "customer_batch"))
