@@ -6,9 +6,10 @@ least ``NEAR_CHARS`` characters is split into three segments: two edits leave
 one of them whole, shifted by two places at most. Segments are stored under
 their line's length and their number; a line probes them with its own
 substrings at the places a match can have, for its own length and the two
-shorter ones. Lines that meet but differ in too many pairs of letters, as near
-copies of a long line do, are left out at once; the few others are verified on
-their texts with a banded bit-parallel edit distance.
+shorter ones. Of the lines it meets a line tries the earliest first. Those that
+differ in too many pairs of letters, as near copies of a long line do, are left
+out at once; the few others are verified on their texts with a banded
+bit-parallel edit distance.
 
 Defined results: null and empty texts stay as they are, and blank lines are
 kept and never compared; exact copies of a row are one document and keep the
@@ -17,9 +18,11 @@ same lines; a null doc_id comes first; a text is cut at line feeds only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import bitmap
@@ -29,6 +32,7 @@ from tidemark.llm.words import mix
 
 EDITS = 2
 NEAR_CHARS = 60
+FIRST_TRIED = 4
 
 _BASE = 0xC2B2AE3D27D4EB4F
 
@@ -189,21 +193,42 @@ def _verified(edits: int):
     return rows
 
 
-def near_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
-    """Pairs ``a, b`` of hashes of different lines at most ``edits`` apart; each pair once."""
-    texts = docs.select("text")
-    index = texts.mapInArrow(_segments(edits, near_chars, False), "key long, hash long, odd long").distinct()
-    probe = texts.mapInArrow(_segments(edits, near_chars, True), "key long, hash long, odd long")
-    alike = F.expr(f"i.key = p.key and i.hash != p.hash and bit_count(i.odd ^ p.odd) <= {4 * edits}")
-    pairs = stored(index.alias("i").join(probe.alias("p"), alike)
-                   .select(F.least("i.hash", "p.hash").alias("a"), F.greatest("i.hash", "p.hash").alias("b"))
-                   .distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("hash"))
-    found = texts.mapInArrow(_texts_of(bitmap.build(ends, "hash")), "hash long, line_text string")
-    found = stored(found.join(ends.distinct(), "hash", "left_semi").dropDuplicates(["hash"]), "line-texts")
-    both = (pairs.join(found.select(F.col("hash").alias("a"), F.col("line_text").alias("text_a")), "a")
-            .join(found.select(F.col("hash").alias("b"), F.col("line_text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(edits), "a long, b long")
+def later_lines(docs: DataFrame, first: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
+    """``hash`` of the lines that have a different line at most ``edits`` apart before them.
+
+    ``first`` gives each line's first place (``hash, first``). One near line before
+    is enough, so a line is compared with the earliest ones that it meets, and
+    goes once one of them is near. Those left are compared with the next ones,
+    four times as many in each round, until none is left out.
+    """
+    texts, kinds = docs.select("text"), "key long, hash long, odd long"
+    index = stored(texts.mapInArrow(_segments(edits, near_chars, False), kinds).distinct(), "line-segments")
+    ends = index.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    probe = texts.mapInArrow(_segments(edits, near_chars, True), kinds).join(ends, "key")
+    hits = stored(probe.where("low != hash or high != hash").select("key", "hash", "odd").distinct(), "line-hits")
+    met = stored(index.join(hits.select("key").distinct(), "key", "left_semi").select("key", "hash", "odd").union(hits)
+                 .distinct(), "lines-met")
+    known = met.select("hash").distinct()
+    found = texts.mapInArrow(_texts_of(bitmap.build(known, "hash")), "hash long, line_text string")
+    found = stored(found.join(known, "hash", "left_semi").dropDuplicates(["hash"]).join(first.select("hash", "first"), "hash"),
+                   "line-texts")
+    in_order = F.row_number().over(Window.partitionBy("key").orderBy("first"))
+    met = stored(met.join(found.select("hash", "first"), "hash").withColumn("rank", in_order).drop("first"), "lines-met")
+    most = met.agg(F.max("rank")).first()[0] or 0
+    left = met
+    done, upto, later = 0, FIRST_TRIED, []
+    while done < most:
+        earlier = F.expr(f"l.key = m.key and m.rank > {done} and m.rank <= {upto} and m.rank < l.rank "
+                         f"and bit_count(l.odd ^ m.odd) <= {4 * edits}")
+        pairs = left.alias("l").join(met.alias("m"), earlier).select(F.col("l.hash").alias("a"), F.col("m.hash").alias("b"))
+        both = (pairs.distinct().join(found.select(F.col("hash").alias("a"), F.col("line_text").alias("text_a")), "a")
+                .join(found.select(F.col("hash").alias("b"), F.col("line_text").alias("text_b")), "b"))
+        near = both.select("a", "b", "text_a", "text_b").mapInArrow(_verified(edits), "a long, b long")
+        later.append(stored(near.select(F.col("a").alias("hash")).distinct(), "near-lines"))
+        done, upto = upto, upto * 4
+        if done < most:
+            left = stored(left.join(later[-1], "hash", "left_anti"), "lines-left")
+    return reduce(DataFrame.union, later) if later else known.limit(0)
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_CHARS) -> DataFrame:
@@ -213,11 +238,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, near_chars: int = NEAR_C
     lines = stored(docs.mapInArrow(_line_rows, f"doc_id {kind}, text_hash long, line int, hash long"), "lines")
     place = F.struct("doc_id", "text_hash", "line")
     first = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    near = stored(near_lines(docs, edits, near_chars), "near-lines")
-    near = near.union(near.select("b", "a")).toDF("hash", "other")
-    firsts = first.join(near.select("hash").distinct(), "hash", "left_semi").select("hash", "first")
-    later = (near.join(firsts, "hash").join(firsts.toDF("other", "other_first"), "other")
-             .where("other_first < first").select("hash").distinct().withColumn("later", F.lit(True)))
+    later = later_lines(docs, first, edits, near_chars).withColumn("later", F.lit(True))
     known = (first.join(later, "hash", "left").where("copies > 1 or later")
              .select("hash", "first", F.coalesce("later", F.lit(False)).alias("later")))
     return lines.join(known, "hash").where(F.col("later") | (place != F.col("first"))).select("doc_id", "text_hash", "line")
