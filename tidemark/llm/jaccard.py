@@ -7,9 +7,13 @@ similarity of at least 80 %; the result is the groups that links connect.
 2. Near copies: nodes that agree in a band of MinHash values are compared with
    the smallest node of the band. This finds the bulk of each large group of
    copies with one comparison for each node.
-3. All the rest, exactly: two sets that alike share one of their first shingles
-   (a fifth of each set, rare ones first). Nodes that share such a shingle and
-   aren't connected yet meet in a block. In a block, a tree of nodes holds the
+3. All the rest: nodes that share a key and aren't connected yet meet in a block.
+   Two short sets that alike share one of their first shingles (a fifth of each
+   set, rare ones first), which are their keys. Longer sets are dealt by hash into
+   parts of a few shingles, as many as two linked sets of their size can differ
+   in; 48 whole parts are the keys. Sets that link agree in a third of these at
+   least (they miss each other less than once in 10^9 cases), while documents that share
+   only a passage agree in hardly any. In a block, a tree of nodes holds the
    combined bitmaps of the sets below and the range of their sizes; two trees
    are walked together, and pairs of nodes whose sets can't overlap enough are
    left out with all that is below. What is left is compared shingle by shingle.
@@ -40,17 +44,21 @@ from tidemark.llm import bitmap
 from tidemark.llm.batches import pieces
 from tidemark.llm.components import components
 from tidemark.llm.stored import stored
-from tidemark.llm.words import shingle_hashes
+from tidemark.llm.words import mix, shingle_hashes
 
 CELL_BITS = 18
 CELL_PARTS = 16
-BANDS = 8
-SIGNATURE_WORDS = 8
+BANDS = 5
+BAND_VALUES = 3
+PARTS = 64
+PARTS_TAKEN = 48
+PART_SHINGLES = 144
+SIGNATURE_WORDS = 32
 BLOCK_ROWS = 512
 LARGE_BLOCK = 32
 FANOUT = 4
 
-_MULTIPLY = np.random.default_rng(11).integers(0, 2**31, 2 * BANDS, np.uint32) * np.uint32(2) + np.uint32(1)
+_MULTIPLY = np.random.default_rng(11).integers(0, 2**31, BANDS * BAND_VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def needed_overlap(a, b):
@@ -107,6 +115,43 @@ def _signature(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def prefix_length(size):
+    """How many of its first shingles a set must show, so that it shares one with each set that it links with."""
+    return size - (4 * size + 4) // 5 + 1
+
+
+def part_keys(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of ``PARTS_TAKEN`` parts of each set, none for short ones.
+
+    Sets of 144 to 287 shingles have 64 parts, and with each doubling of the size
+    there are twice as many; the first 48 are taken. A set that can link with one of
+    the next sizes has the parts of those too.
+    """
+    size = np.array([len(s) for s in sets], np.int64)
+    level = np.floor(np.log2(np.maximum(size, 1) / PART_SHINGLES)).astype(np.int64)
+    guest = 5 * size >= 4 * (PART_SHINGLES << np.maximum(level + 1, 0))
+    found: list[list[np.ndarray]] = [[] for _ in sets]
+    for of, at in ((np.flatnonzero(level >= 0), level), (np.flatnonzero(guest & (level >= -1)), level + 1)):
+        if not len(of):
+            continue
+        hashes = mix(np.concatenate([sets[i] for i in of]))
+        owner, deal = np.repeat(np.arange(len(of)), size[of]), np.repeat(at[of], size[of])
+        taken = hashes % (np.uint64(PARTS) << deal.astype(np.uint64)) < PARTS_TAKEN
+        hashes, owner = hashes[taken], owner[taken]
+        place = owner * PARTS + (hashes % np.uint64(PARTS)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        place, hashes = place[order], mix(hashes[order])
+        first = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
+        if not len(first):
+            continue
+        place = place[first]
+        sums = np.add.reduceat(hashes, first)
+        keys = mix(sums + (at[of][place // PARTS] * PARTS + place % PARTS + 1).astype(np.uint64))
+        for i, own in zip(of, np.split(keys, np.searchsorted(place, np.arange(1, len(of)) * PARTS))):
+            found[i].append(own)
+    return [np.concatenate(f) if f else np.zeros(0, np.uint64) for f in found]
+
+
 def _describe(common):
     """For each document its set; what finds partners only once for each set of a partition."""
     def rows(batches):
@@ -115,22 +160,26 @@ def _describe(common):
             sets = _sets(b.column("text"), common.value)
             ids = [_set_id(s) if len(s) else None for s in sets]
             new = [i for i, x in enumerate(ids) if x is not None and not (x in seen or seen.add(x))]
-            lists = {"bands": [None] * len(sets), "prefix": [None] * len(sets), "signature": [None] * len(sets)}
+            lists = {"bands": [None] * len(sets), "keys": [None] * len(sets), "signature": [None] * len(sets)}
             if new:
                 own = [sets[i] for i in new]
                 all_low = np.concatenate(own).astype(np.uint32)
                 starts = np.cumsum([0, *map(len, own)])[:-1]
                 low = [np.minimum.reduceat(all_low * m, starts).astype(np.int64) for m in _MULTIPLY]
-                bands = np.stack([low[2 * i] << 31 ^ low[2 * i + 1] ^ i << 60 for i in range(BANDS)], 1)
-                for i, s, band in zip(new, own, bands):
-                    lists["bands"][i] = band
-                    lists["prefix"][i] = s[:len(s) - (4 * len(s) + 4) // 5 + 1].view(np.int64)
+                low = np.stack(low).astype(np.uint64).reshape(BANDS, BAND_VALUES, -1)
+                bands = np.full(low[:, 0].shape, 0, np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
+                for i in range(BAND_VALUES):
+                    bands = mix(bands + low[:, i])
+                for i, s, band, parts in zip(new, own, bands.T, part_keys(own)):
+                    lists["bands"][i] = np.ascontiguousarray(band).view(np.int64)
+                    first = s[:prefix_length(len(s)) if len(s) < PART_SHINGLES else 0]
+                    lists["keys"][i] = np.concatenate([first, parts]).view(np.int64)
                     lists["signature"][i] = _signature(s)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": b.column("doc_id"), "row": b.column("row"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set": pa.array(ids, pa.int64()),
                 "bands": pa.array(lists["bands"], pa.list_(pa.int64())),
-                "prefix": pa.array(lists["prefix"], pa.list_(pa.int64())),
+                "keys": pa.array(lists["keys"], pa.list_(pa.int64())),
                 "signature": pa.array(lists["signature"], pa.binary())})
     return rows
 
@@ -246,8 +295,8 @@ def _block_pairs(batches, nearest: bool = False):
     """
     def pairs(table: pa.Table) -> pa.RecordBatch:
         column = lambda name: table[name].to_numpy()
-        shingle, x, y, part = (column(c) for c in ("shingle", "x", "y", "part"))
-        new_block = np.append(True, (shingle[1:] != shingle[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1]))
+        key, x, y, part = (column(c) for c in ("key", "x", "y", "part"))
+        new_block = np.append(True, (key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1]))
         new_tree = new_block | np.append(True, part[1:] != part[:-1])
         bits = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
         trees = SignatureTrees(np.flatnonzero(new_tree), bits, column("n_shingles"), column("rest"), column("group"))
@@ -266,8 +315,8 @@ def _block_pairs(batches, nearest: bool = False):
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([left, table]) if left is not None else table
-        shingle, x, y = (table[c].to_numpy() for c in ("shingle", "x", "y"))
-        ends = np.flatnonzero((shingle[1:] != shingle[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])) + 1
+        key, x, y = (table[c].to_numpy() for c in ("key", "x", "y"))
+        ends = np.flatnonzero((key[1:] != key[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])) + 1
         start = 0
         while len(ends) and start < ends[-1]:  # whole blocks, a few thousand rows at once
             stop = ends[max(np.searchsorted(ends, start + 4 * BLOCK_ROWS, "right") - 1, np.searchsorted(ends, start, "right"))]
@@ -286,48 +335,49 @@ def _with_group(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(groups.toDF("set", "group"), "set", "left").withColumn("group", F.coalesce("group", "set"))
 
 
-def shared_shingles(described: DataFrame, groups: DataFrame) -> DataFrame:
-    """The first shingles that sets of several ``groups`` share, with the number of ``rows`` that have them."""
-    sets = _with_group(described.where("prefix is not null").select("set", "prefix"), groups)
+def shared_keys(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """The keys that sets of several ``groups`` share, with the number of ``rows`` that have them."""
+    sets = _with_group(described.where("keys is not null").select("set", "keys"), groups)
     return stored(
-        sets.select("group", F.explode("prefix").alias("shingle")).groupBy("shingle")
+        sets.select("group", F.explode("keys").alias("key")).groupBy("key")
         .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("rows"))
-        .where("low < high").select("shingle", "rows"), "shared-shingles")
+        .where("low < high").select("key", "rows"), "shared-keys")
 
 
 def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame, nearest: bool = False) -> DataFrame:
-    """Pairs of sets (``a, b``) in different ``groups`` that share a shingle of ``shared`` and may link.
+    """Pairs of sets (``a, b``) in different ``groups`` that share a key of ``shared`` and may link.
 
     None is left out, unless ``nearest`` asks for each set's most likely partner
     in its part of a block alone.
     """
     shared = shared.withColumn("parts", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")).drop("rows")
-    table = bitmap.build(shared, "shingle")
+    table = bitmap.build(shared, "key", bitmap.bits_for(shared.count()))
 
     def members(batches):
         for b in batches:
-            prefix = b.column("prefix")
-            keys = prefix.flatten().to_numpy()
-            n = pa.compute.list_value_length(prefix).to_numpy()
+            lists = b.column("keys")
+            keys = lists.flatten().to_numpy()
+            n = pa.compute.list_value_length(lists).to_numpy()
             row = np.repeat(np.arange(len(n)), n)
             at = np.arange(len(keys)) - np.repeat(np.cumsum(n) - n, n)
             hit = bitmap.maybe_in(table.value, keys.view(np.uint64))
             of = pa.array(row[hit])
-            size = b.column("n_shingles").take(of)
+            size, place = b.column("n_shingles").take(of).to_numpy(), at[hit]
+            ordered = (size < PART_SHINGLES) & (place < prefix_length(size))
             yield pa.RecordBatch.from_pydict({
-                "shingle": keys[hit], "set": b.column("set").take(of), "n_shingles": size,
-                "rest": size.to_numpy() - at[hit], "signature": b.column("signature").take(of)})
+                "key": keys[hit], "set": b.column("set").take(of), "n_shingles": size,
+                "rest": size - np.where(ordered, place, 0), "signature": b.column("signature").take(of)})
 
-    rows = described.where("prefix is not null").select("set", "n_shingles", "prefix", "signature").mapInArrow(
-        members, "shingle long, set long, n_shingles long, rest long, signature binary")
-    rows = _with_group(rows.join(shared, "shingle").dropDuplicates(["shingle", "set"]), groups)
+    rows = described.where("keys is not null").select("set", "n_shingles", "keys", "signature").mapInArrow(
+        members, "key long, set long, n_shingles long, rest long, signature binary")
+    rows = _with_group(rows.join(shared, "key").dropDuplicates(["key", "set"]), groups)
     # a set of part p meets the parts from p on, and those before it
-    part = F.pmod(F.xxhash64("set", "shingle"), "parts").cast("int")
+    part = F.pmod(F.xxhash64("set", "key"), "parts").cast("int")
     others = F.array("part") if nearest else F.sequence(F.lit(0), F.col("parts") - 1)
     rows = (rows.withColumn("part", part).withColumn("other", F.explode(others))
             .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")))
-    rows = (rows.select("shingle", "x", "y", "part", "n_shingles", "set", "rest", "group", "signature")
-            .repartition("shingle", "x", "y").sortWithinPartitions("shingle", "x", "y", "part", "n_shingles", "set"))
+    rows = (rows.select("key", "x", "y", "part", "n_shingles", "set", "rest", "group", "signature")
+            .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y", "part", "n_shingles", "set"))
     pairs = _nearest_in_blocks if nearest else _block_pairs
     return stored(rows.mapInArrow(pairs, "a long, b long").distinct(), "block-pairs")
 
@@ -343,10 +393,10 @@ def link_rows(docs: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     described = stored(docs.mapInArrow(
         _describe(common), f"doc_id {kind}, row long, n_shingles long, set long, bands array<long>, "
-                           "prefix array<long>, signature binary"), "described")
+                           "keys array<long>, signature binary"), "described")
     links = verified(docs, described, near_copies(described), common)
     groups = components(links)
-    shared = shared_shingles(described, groups)
+    shared = shared_keys(described, groups)
     likely = block_candidates(described, groups, shared.where(F.col("rows") > LARGE_BLOCK), nearest=True)
     links = links.union(verified(docs, described, likely, common))
     rest = block_candidates(described, components(links), shared)
