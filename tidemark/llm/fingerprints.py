@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import pieces
 from tidemark.llm.jaccard import link_rows
-from tidemark.llm.words import shingle_hashes
+from tidemark.llm.words import mix, shingle_hashes
 
 PERMUTATIONS = 128
+BAND_VALUES = 4
 _BLOCK = 1 << 15
 
 _draw = np.random.default_rng(23)
@@ -71,12 +72,21 @@ def likeness(a: str, b: str) -> Column:
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.size(same) / PERMUTATIONS)
 
 
+def bands(texts: pa.Array) -> np.ndarray:
+    """For each text the bands of its fingerprint, four values each, as 64-bit keys.
+
+    Texts with a similarity of 0.8 agree in 13 of the 32 bands on average, and in
+    none of them once in 20 million cases.
+    """
+    values = minhash(texts).view(np.uint64)
+    return mix(mix(values) + np.arange(PERMUTATIONS // BAND_VALUES, dtype=np.uint64)).view(np.int64)
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, row, copy_of``: documents with a near copy of smaller id, and the smallest id of their group.
 
-    Candidates share a band of MinHash values or a rare shingle, and are
-    compared on their whole sets of shingles, so no pair is lost (see
-    ``jaccard``). ``row`` is the hash of id and text.
+    Candidates share a band of their fingerprints, and are compared on their whole
+    sets of shingles. ``row`` is the hash of id and text.
     """
-    return (link_rows(docs).where("row != first").select("doc_id", "row", F.col("component_id").alias("copy_of"))
+    return (link_rows(docs, bands).where("row != first").select("doc_id", "row", F.col("component_id").alias("copy_of"))
             .dropDuplicates(["doc_id", "row"]))

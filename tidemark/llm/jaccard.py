@@ -152,7 +152,7 @@ def part_keys(sets: list[np.ndarray]) -> list[np.ndarray]:
     return [np.concatenate(f) if f else np.zeros(0, np.uint64) for f in found]
 
 
-def _describe(common):
+def _describe(common, keys_of=None):
     """For each document its set; what finds partners only once for each set of a partition."""
     def rows(batches):
         seen: set[int] = set()
@@ -161,7 +161,11 @@ def _describe(common):
             ids = [_set_id(s) if len(s) else None for s in sets]
             new = [i for i, x in enumerate(ids) if x is not None and not (x in seen or seen.add(x))]
             lists = {"bands": [None] * len(sets), "keys": [None] * len(sets), "signature": [None] * len(sets)}
-            if new:
+            if new and keys_of:
+                for i, keys in zip(new, keys_of(b.column("text").take(pa.array(new)))):
+                    lists["bands"][i] = lists["keys"][i] = keys
+                    lists["signature"][i] = _signature(sets[i])
+            elif new:
                 own = [sets[i] for i in new]
                 all_low = np.concatenate(own).astype(np.uint32)
                 starts = np.cumsum([0, *map(len, own)])[:-1]
@@ -344,11 +348,13 @@ def shared_keys(described: DataFrame, groups: DataFrame) -> DataFrame:
         .where("low < high").select("key", "rows"), "shared-keys")
 
 
-def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame, nearest: bool = False) -> DataFrame:
+def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame, nearest: bool = False,
+                     in_order: bool = True) -> DataFrame:
     """Pairs of sets (``a, b``) in different ``groups`` that share a key of ``shared`` and may link.
 
     None is left out, unless ``nearest`` asks for each set's most likely partner
-    in its part of a block alone.
+    in its part of a block alone. ``in_order`` says that the keys of short sets are
+    their first shingles, so that the place of a shared one bounds the overlap.
     """
     shared = shared.withColumn("parts", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")).drop("rows")
     table = bitmap.build(shared, "key", bitmap.bits_for(shared.count()))
@@ -363,7 +369,7 @@ def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame,
             hit = bitmap.maybe_in(table.value, keys.view(np.uint64))
             of = pa.array(row[hit])
             size, place = b.column("n_shingles").take(of).to_numpy(), at[hit]
-            ordered = (size < PART_SHINGLES) & (place < prefix_length(size))
+            ordered = in_order & (size < PART_SHINGLES) & (place < prefix_length(size))
             yield pa.RecordBatch.from_pydict({
                 "key": keys[hit], "set": b.column("set").take(of), "n_shingles": size,
                 "rest": size - np.where(ordered, place, 0), "signature": b.column("signature").take(of)})
@@ -382,24 +388,27 @@ def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame,
     return stored(rows.mapInArrow(pairs, "a long, b long").distinct(), "block-pairs")
 
 
-def link_rows(docs: DataFrame) -> DataFrame:
+def link_rows(docs: DataFrame, keys_of=None) -> DataFrame:
     """``doc_id, row, n_shingles, component_id, first`` for every row of ``docs`` (doc_id, text).
 
     ``row`` is the hash of both columns, and ``first`` that of the row which
     stands for its group: the one with the smallest doc_id, null ones last.
+    ``keys_of`` may give texts (an Arrow array) other keys than their shingles and
+    parts: a row of 64-bit numbers for each, of which texts that link share one.
     """
     kind = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    common = docs.sparkSession.sparkContext.broadcast(
+        np.zeros(1 << CELL_BITS, np.uint8) if keys_of else common_shingles(docs))
     described = stored(docs.mapInArrow(
-        _describe(common), f"doc_id {kind}, row long, n_shingles long, set long, bands array<long>, "
+        _describe(common, keys_of), f"doc_id {kind}, row long, n_shingles long, set long, bands array<long>, "
                            "keys array<long>, signature binary"), "described")
     links = verified(docs, described, near_copies(described), common)
     groups = components(links)
     shared = shared_keys(described, groups)
-    likely = block_candidates(described, groups, shared.where(F.col("rows") > LARGE_BLOCK), nearest=True)
+    likely = block_candidates(described, groups, shared.where(F.col("rows") > LARGE_BLOCK), True, keys_of is None)
     links = links.union(verified(docs, described, likely, common))
-    rest = block_candidates(described, components(links), shared)
+    rest = block_candidates(described, components(links), shared, in_order=keys_of is None)
     links = links.union(verified(docs, described, rest, common))
     groups = components(links).toDF("set", "group")
     members = (described.select("doc_id", "row", "n_shingles", "set").join(groups, "set", "left")
