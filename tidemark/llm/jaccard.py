@@ -1,4 +1,4 @@
-"""Exact Jaccard join of documents on their word shingles, with signature trees.
+"""Jaccard join of documents on their word shingles, with signature trees.
 
 Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least 80 %; the result is the groups that links connect.
@@ -352,7 +352,7 @@ def block_candidates(described: DataFrame, groups: DataFrame, shared: DataFrame,
                      in_order: bool = True) -> DataFrame:
     """Pairs of sets (``a, b``) in different ``groups`` that share a key of ``shared`` and may link.
 
-    None is left out, unless ``nearest`` asks for each set's most likely partner
+    All are given, unless ``nearest`` asks for each set's most likely partner
     in its part of a block alone. ``in_order`` says that the keys of short sets are
     their first shingles, so that the place of a shared one bounds the overlap.
     """
