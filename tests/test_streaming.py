@@ -127,3 +127,21 @@ def test_gold_stream_corrects_rows_when_a_holder_changes(spark, workdir):
     gold = {r.claimid: r.customeraddress for r in job.run(landings).collect()}
     assert gold == {1000: "9 New Rd", 2000: "2 Side St", 3000: "9 New Rd"}
     assert job.gold.last_version() == 2
+
+
+def test_many_files_take_few_micro_batches(spark, workdir):
+    schema = RAW_SCHEMAS["claim_batch"]
+    landing = f"{workdir}/landing"
+    # Invented claims: one delivery in many files, then one more with a correction that moves a claim to another day.
+    rows = [(i, 10, 1.0, dt.date(2023, 12, 1 + i % 3), "hail", None, 1, at(1)) for i in range(24)]
+    spark.createDataFrame(rows, schema).repartition(12).write.parquet(landing)
+    job = DailyClaimCounts(spark, f"{workdir}/job")
+    job.run(landing)
+    assert spark.read.parquet(job.updates).select("_epoch").distinct().count() <= 4
+    moved = [(0, 10, 5.0, dt.date(2023, 12, 9), "hail", None, 1, at(2))]
+    spark.createDataFrame(moved, schema).coalesce(1).write.mode("append").parquet(landing)
+    job.run(landing)
+    last = spark.read.parquet(job.updates).orderBy("_epoch").collect()
+    newest = {r.claimdate.day: (r.claims, r.total_amount) for r in last}
+    assert newest == {1: (7, 7.0), 2: (8, 8.0), 3: (8, 8.0), 9: (1, 5.0)}
+    assert newest == {r.claimdate.day: (r.claims, r.total_amount) for r in job.totals().collect()}
