@@ -9,6 +9,7 @@ import shutil
 from tidemark.operators.facts import first_arrivals
 from tidemark.streaming.claims import ClaimIngest, DailyClaimCounts
 from tidemark.streaming.dimensions import Scd2Stream
+from tidemark.streaming.landing import FeedParse
 from tidemark.operators.scd2 import scd2_history
 from tidemark.plans.insurance import CUSTOMER, conform
 from tidemark.sources.batches import RAW_SCHEMAS
@@ -145,3 +146,16 @@ def test_many_files_take_few_micro_batches(spark, workdir):
     newest = {r.claimdate.day: (r.claims, r.total_amount) for r in last}
     assert newest == {1: (7, 7.0), 2: (8, 8.0), 3: (8, 8.0), 9: (1, 5.0)}
     assert newest == {r.claimdate.day: (r.claims, r.total_amount) for r in job.totals().collect()}
+
+
+def test_many_landing_files_are_parsed_together(spark, workdir):
+    # Invented landing lines in twelve files.
+    lines = [(f"incoming/claim/batch_001/part_{i}.csv", n, text, at(1)) for i in range(12)
+             for n, text in enumerate(["ClaimID,PolicyID,ClaimAmount,ClaimDate,Description", f"{i},7,1.5,2023-12-01,hail", "x,7"], 1)]
+    landing = f"{workdir}/landing"
+    spark.createDataFrame(lines, RAW_SCHEMAS["feed_lines"]).repartition(12, "file_name", "line_no").write.parquet(landing)
+    job = FeedParse(spark, f"{workdir}/job")
+    job.run(landing)
+    assert spark.read.parquet(f"{workdir}/job/parsed").select("_epoch").distinct().count() <= 4
+    assert sorted(r.claimid for r in job.parsed().where("claimid is not null").collect()) == list(range(12))
+    assert job.quarantine().count() == 12
