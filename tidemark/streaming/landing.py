@@ -32,9 +32,7 @@ class FeedParse:
         mine = lines.where(F.col("file_name").startswith(f"incoming/{self.entity}/"))
         parsed = parse_entity(mine, self.entity)
         write_epoch(parsed, f"{self.root}/parsed", epoch)
-        bad = malformed_lines(mine).join(mine.select("file_name", "line_no", "line"),
-                                         ["file_name", "line_no"])
-        write_epoch(bad, f"{self.root}/quarantine", epoch)
+        write_epoch(malformed_lines(mine, keep=["line"]), f"{self.root}/quarantine", epoch)
 
     def run(self, landing: str, files_per_trigger: int = 1) -> None:
         stream = landing_stream(self.spark, landing, RAW_SCHEMAS["feed_lines"], files_per_trigger)
